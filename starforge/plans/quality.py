@@ -310,6 +310,15 @@ def quality_report_frame(spark: SparkSession, source_dir: str,
     return quality_report_from(bronze, silver, build_star(silver), as_of)
 
 
+def quality_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Run every check over the raw tables, write the report as the table
+    ``gold.quality_report`` in the warehouse store, and return it."""
+    from starforge.plans.loads import default_store
+    store = default_store(spark)
+    store.write(quality_report_frame(spark, source_dir, as_of), "gold", "quality_report")
+    return store.table("gold", "quality_report")
+
+
 # Reference SQL (DuckDB dialect) for each check, over the raw tables and the
 # silver and gold reference CTEs.
 CHECK_CUSTOMER_KEYS_SQL = """
