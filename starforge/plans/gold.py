@@ -159,7 +159,17 @@ def fact_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT)
 
 
 def sales_enriched(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    return enrich_sales(star_from_sources(spark, source_dir, as_of))
+    """Write the enriched sales as ``gold.sales_enriched``, partitioned by order
+    year so reports on a year range read only those folders, and return it.
+
+    Each write task writes its own rows' years; rows are not shuffled by year,
+    which would put a whole (or undated) year into one task.
+    """
+    from starforge.plans.loads import default_store
+    store = default_store(spark)
+    store.write(enrich_sales(star_from_sources(spark, source_dir, as_of)), "gold",
+                "sales_enriched", partition_by=["order_year"])
+    return store.table("gold", "sales_enriched")
 
 
 def sales_by_year_country_category(spark: SparkSession, source_dir: str,
