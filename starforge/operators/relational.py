@@ -55,16 +55,18 @@ def enrich(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> Data
     return out
 
 
-def lookup_keys(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
+def lookup_keys(fact: DataFrame, dims: Sequence[tuple], carry: Sequence[Sequence[str]] = ()) -> DataFrame:
     """Swap natural keys for surrogate keys.
 
     Each dimension is ``(dim, fact_key, dim_natural_key, surrogate)``.  Only
-    the two key columns of the dimension are read.  Orphans stay, with a NULL
-    surrogate; several matches multiply the fact row.
+    the key columns of the dimension are read, plus any attribute columns
+    listed for it in ``carry``.  Orphans stay, with a NULL surrogate; several
+    matches multiply the fact row.
     """
     out = fact
-    for dim, fact_key, natural, surrogate in dims:
-        slim = dim.select(F.col(natural).alias("__natural"), F.col(surrogate))
+    carry = list(carry) or [()] * len(dims)
+    for (dim, fact_key, natural, surrogate), extra in zip(dims, carry):
+        slim = dim.select(F.col(natural).alias("__natural"), F.col(surrogate), *extra)
         left = fold(out[fact_key]) if dict(out.dtypes)[fact_key] == "string" else out[fact_key]
         right = fold(slim["__natural"]) if dict(slim.dtypes)["__natural"] == "string" else slim["__natural"]
         out = out.join(slim, left == right, "left").drop("__natural")

@@ -18,6 +18,7 @@ from starforge.operators import (current_rows, enrich, fold_group_agg, lookup_ke
                                  project_rename, surrogate_key)
 from starforge.plans.silver import SILVER_CTES, silver_frames
 from starforge.schemas import GOLD, columns
+from starforge.session import checkpoint_root
 
 CUSTOMER_COLUMNS = columns(GOLD["dim_customers"])
 PRODUCT_COLUMNS = columns(GOLD["dim_products"])
@@ -86,35 +87,56 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame,
 
 @dataclass
 class StarSchema:
-    """The three gold tables of one snapshot."""
+    """The three gold tables of one snapshot (and, when built in this run,
+    the silver sales the fact came from)."""
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
+    silver_sales: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
                 "fact_sales": self.fact_sales}
 
 
-def build_star(silver: dict[str, DataFrame]) -> StarSchema:
-    """Gold tables from the silver tables (keyed by bronze name)."""
+def build_star(silver: dict[str, DataFrame], materialize: bool = False) -> StarSchema:
+    """Gold tables from the silver tables (keyed by bronze name).
+
+    With ``materialize`` the two dimensions are checkpointed to the shared
+    checkpoint folder, so their numbering is computed once and every reader
+    of the snapshot (the fact, reports, checks) sees the same keys.
+    """
     customers = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
                                     silver["erp_loc_a101"])
     products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    if materialize:
+        checkpoint_root(customers.sparkSession)
+        customers, products = customers.checkpoint(), products.checkpoint()
     fact = build_fact_sales(silver["crm_sales_details"], products, customers)
-    return StarSchema(customers, products, fact)
+    return StarSchema(customers, products, fact, silver["crm_sales_details"])
 
 
 def star_from_sources(spark: SparkSession, source_dir: str,
                       as_of: str = AS_OF_DEFAULT) -> StarSchema:
-    return build_star(silver_frames(spark, source_dir, as_of))
+    """The star schema of the raw tables in ``source_dir``, dimensions materialised."""
+    return build_star(silver_frames(spark, source_dir, as_of), materialize=True)
+
+
+ENRICHED_CUSTOMER_COLUMNS = ["customer_id", "country", "gender", "marital_status", "birth_date"]
+ENRICHED_PRODUCT_COLUMNS = ["product_number", "product_name", "category", "sub_category",
+                            "product_line", "product_cost"]
 
 
 def enrich_sales(star: StarSchema) -> DataFrame:
     """Every fact row with its customer and product attributes.
 
     Left joins on the surrogate keys keep orphans, with NULL attributes.
+    When the star was built in this run from silver sales, the attributes are
+    instead picked up by the same lookups that assign the keys, which gives
+    the same rows with two joins fewer.
     """
+    if star.silver_sales is not None:
+        return _enrich_at_lookup(star)
     cust = star.dim_customers.select(
         F.col("customer_key").alias("__ck"), "customer_id", "country", "gender",
         "marital_status", "birth_date")
@@ -130,6 +152,23 @@ def enrich_sales(star: StarSchema) -> DataFrame:
                       F.year("order_date").alias("order_year"))
 
 
+def _enrich_at_lookup(star: StarSchema) -> DataFrame:
+    prod_attrs = [F.col(c).alias(f"__p_{c}") for c in ENRICHED_PRODUCT_COLUMNS]
+    cust_attrs = [F.col(c).alias(f"__c_{c}") for c in ENRICHED_CUSTOMER_COLUMNS]
+    keyed = lookup_keys(star.silver_sales, [
+        (star.dim_products, "sls_prd_key", "product_number", "product_key"),
+        (star.dim_customers, "sls_cust_id", "customer_id", "customer_key")],
+        carry=[prod_attrs, cust_attrs])
+    return keyed.select(
+        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("ship_date"),
+        F.col("sls_due_dt").alias("due_date"), F.col("sls_price").alias("price"),
+        F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"),
+        *[F.col(f"__c_{c}").alias(c) for c in ENRICHED_CUSTOMER_COLUMNS],
+        *[F.col(f"__p_{c}").alias(c) for c in ENRICHED_PRODUCT_COLUMNS],
+        F.year("sls_order_dt").alias("order_year"))
+
+
 def sales_by_year_country_category_from(enriched: DataFrame) -> DataFrame:
     """Sales amount, quantity and lines by order year, country and category.
 

@@ -300,14 +300,14 @@ def check_product_join_fanout(spark: SparkSession, source_dir: str,
 
 def check_star_integrity(spark: SparkSession, source_dir: str,
                          as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    return star_integrity(build_star(silver_frames(spark, source_dir, as_of)))
+    return star_integrity(build_star(silver_frames(spark, source_dir, as_of), materialize=True))
 
 
 def quality_report_frame(spark: SparkSession, source_dir: str,
                          as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """The report over the raw tables in ``source_dir``, not yet written."""
     bronze, silver = _inputs(spark, source_dir, as_of)
-    return quality_report_from(bronze, silver, build_star(silver), as_of)
+    return quality_report_from(bronze, silver, build_star(silver, materialize=True), as_of)
 
 
 def quality_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
