@@ -15,12 +15,21 @@ def int_to_date(c, strict: bool = False) -> Column:
 
     NULL when the value is missing, not positive or not eight digits long.
     An impossible calendar day (Feb 30, month 13) gives NULL, or raises when
-    ``strict`` is set.
+    ``strict`` is set.  The date is built from its integer parts, which is
+    several times cheaper than formatting the number as text and parsing it.
     """
     c = _col(c)
-    text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(c.between(10_000_000, 99_999_999), parsed)
+    eight_digits = c.between(10_000_000, 99_999_999)
+    if strict:
+        return F.when(eight_digits, F.to_date(c.cast("string"), "yyyyMMdd"))
+    year = F.floor(c / 10_000).cast("int")
+    month = (F.floor(c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    month_ok = eight_digits & month.between(1, 12) & (day >= 1)
+    # Branches are evaluated only when their condition holds, so make_date
+    # never sees an impossible month or day.
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when(day <= days_in_month, F.make_date(year, month, day)))
 
 
 def null_future_date(c, as_of) -> Column:

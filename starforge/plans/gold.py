@@ -118,8 +118,8 @@ def build_star(silver: dict[str, DataFrame], materialize: bool = False) -> StarS
 
 def star_from_sources(spark: SparkSession, source_dir: str,
                       as_of: str = AS_OF_DEFAULT) -> StarSchema:
-    """The star schema of the raw tables in ``source_dir``, dimensions materialised."""
-    return build_star(silver_frames(spark, source_dir, as_of), materialize=True)
+    """The star schema of the raw tables in ``source_dir``."""
+    return build_star(silver_frames(spark, source_dir, as_of))
 
 
 ENRICHED_CUSTOMER_COLUMNS = ["customer_id", "country", "gender", "marital_status", "birth_date"]
