@@ -1,6 +1,6 @@
 """Ordered operators: latest row per key, version end dates, dense keys.
 
-None of them sorts a whole table in one task.  ``latest_per_key`` is an
+None of them sorts a whole table, or a whole key, in one task.  ``latest_per_key`` is an
 aggregate with a partial step before the shuffle, so a key that holds a
 large share of the rows is reduced on every map task first.  ``surrogate_key``
 numbers rows 1..N in a global order by range-partitioning on the whole sort
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import fold
+from starforge.session import checkpoint_root
 
 
 def _descending_key(df: DataFrame, name: str) -> Column:
@@ -54,6 +55,55 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
                        *[F.col(f"__best.{c}").alias(c) for c in payload]).select(df.columns)
 
 
+def _pinned(ranged: DataFrame) -> DataFrame:
+    """Checkpoint range-partitioned rows together with their partition ids.
+
+    Range boundaries come from sampling, and two separately planned jobs over
+    the same plan may sample differently (Spark re-samples skewed input with
+    a plan-dependent seed).  The per-partition counts or first rows and the
+    rows themselves must agree on one partitioning, so the rows are written
+    once to the shared checkpoint folder and every later step reads them.
+    """
+    checkpoint_root(ranged.sparkSession)
+    return ranged.checkpoint(eager=True)
+
+
+def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
+                  name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the next row with the same ``key`` when rows
+    are ordered by the ``order`` columns (ascending, NULLs first).
+
+    Equivalent to ``lead(value).over(partitionBy(key).orderBy(order))`` but
+    without sending all rows of a key to one task.  Rows are range-partitioned
+    on ``(key, *order)``, so a key with a huge number of rows spans several
+    partitions.  Inside a partition the lead comes from a window over
+    ``(partition, key)``; the last row of a partition takes its successor from
+    a table holding the first row of each partition (one row per partition,
+    so broadcasting it is bounded by the partition count).
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col("__key").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
+    ranged = _pinned(df.withColumn("__key", key).repartitionByRange(n, *sort)
+                     .withColumn("__part", F.spark_partition_id()))
+    local = Window.partitionBy("__part", "__key").orderBy(*sort[1:])
+    with_local = ranged.withColumn("__local_next", F.lead(F.col(value)).over(local))
+    # min(struct) over fields in sort order is the first row of the partition.
+    first = F.min(F.struct(F.col("__key").alias("k"),
+                           *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                           F.col(value).alias("v")))
+    firsts = ranged.groupBy("__part").agg(first.alias("__first"))
+    by_part = Window.orderBy("__part")
+    successor = firsts.select(
+        "__part",
+        F.lead(F.col("__first.k")).over(by_part).alias("__next_key"),
+        F.lead(F.col("__first.v")).over(by_part).alias("__next_value"))
+    joined = with_local.join(F.broadcast(successor), "__part", "left")
+    crosses = F.col("__local_next").isNull() & F.col("__next_key").eqNullSafe(F.col("__key"))
+    carried = F.when(crosses, F.col("__next_value")).otherwise(F.col("__local_next"))
+    return joined.select(*[F.col(c) for c in df.columns], carried.alias(name))
+
+
 def derive_end_date(df: DataFrame, key: str, start: str, tiebreak: Sequence[str],
                     end_name: str = "__end") -> DataFrame:
     """End each version the day before the next version of its key starts.
@@ -61,9 +111,9 @@ def derive_end_date(df: DataFrame, key: str, start: str, tiebreak: Sequence[str]
     Versions of one ``fold(key)`` are ordered by ``start`` then ``tiebreak``
     ascending with NULLs first; the last version stays open (NULL).
     """
-    w = Window.partitionBy(fold(F.col(key))).orderBy(
-        F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak])
-    return df.withColumn(end_name, F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1))
+    out = next_in_order(df, fold(F.col(key)), [start, *tiebreak], start, "__next_start")
+    return (out.withColumn(end_name, F.date_sub(F.col("__next_start").cast("date"), 1))
+            .drop("__next_start"))
 
 
 def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
@@ -78,9 +128,9 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("__mid", F.monotonically_increasing_id()))
+    ranged = _pinned(df.repartitionByRange(n, *order)
+                     .sortWithinPartitions(*order)
+                     .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("__part", F.shiftright(F.col("__mid"), 33))
               .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

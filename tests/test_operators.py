@@ -77,3 +77,31 @@ def test_join_fanout_equals_materialised_join(spark):
                   .join(loc, f(cust["key"]) == f(loc["cid"]), "left"))
     brute = sorted(tuple(r) for r in joined.groupBy("id").count().where("count > 1").collect())
     assert got == brute == [(1, 6)]
+
+
+def test_next_in_order_matches_window_lead_on_a_dominant_key(spark):
+    """A key holding most rows spans several range partitions; the result
+    equals the plain window lead."""
+    from starforge.operators.windows import next_in_order
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 4 == 0, F.concat(F.lit("k"), (F.col("id") % 13).cast("string")))
+         .otherwise(F.lit("hot")).alias("k"),
+        (F.col("id") * 37 % 1009).alias("t"), F.col("id").alias("id"))
+    df = df.unionByName(df.where("id < 5"))  # exact repeats
+    got = next_in_order(df, F.col("k"), ["t", "id"], "t", "nxt", num_partitions=9)
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first())
+    want = df.withColumn("nxt", F.lead("t").over(w))
+    key = ["k", "t", "id", "nxt"]
+    assert sorted(map(tuple, got.select(key).collect())) == sorted(map(tuple, want.select(key).collect()))
+
+
+def test_surrogate_key_on_imbalanced_input(spark):
+    """Very uneven input partitions make Spark re-sample range bounds; keys
+    must still be exactly 1..N in order."""
+    big = spark.range(0, 30000, 1, 1).select((F.col("id") % 7).alias("a"), F.col("id").alias("b"))
+    small = spark.range(0, 40, 1, 4).select((F.col("id") % 7).alias("a"), (F.col("id") + 30000).alias("b"))
+    df = big.unionByName(small)
+    keyed = surrogate_key(df, [F.col("a").asc(), F.col("b").asc()], "sk", num_partitions=11)
+    rows = keyed.orderBy("sk").collect()
+    assert [r["sk"] for r in rows] == list(range(1, df.count() + 1))
+    assert [(r["a"], r["b"]) for r in rows] == sorted((r["a"], r["b"]) for r in df.collect())
