@@ -105,3 +105,28 @@ def test_surrogate_key_on_imbalanced_input(spark):
     rows = keyed.orderBy("sk").collect()
     assert [r["sk"] for r in rows] == list(range(1, df.count() + 1))
     assert [(r["a"], r["b"]) for r in rows] == sorted((r["a"], r["b"]) for r in df.collect())
+
+
+def test_basket_pairs_with_large_orders_equals_brute_force(spark):
+    """Orders far above the large-order threshold give the same pair counts as
+    enumerating every pair."""
+    from starforge.plans.reports import basket_pairs_from
+    # Made-up order lines: many small orders plus three and then four huge ones.
+    rows = []
+    for o in range(300):
+        for p in range(o % 5 + 1):
+            rows.append((f"SO{o}", f"P{(o + 3 * p) % 17}"))
+    for big in range(4):
+        for p in range(40 + big):
+            rows.append((f"BIG{big}", f"P{p}"))
+    rows.append((" so1 ", "p1 "))  # same order and product after folding
+    sales = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")
+    f = lambda c: F.upper(F.rtrim(c))
+    items = sales.select(f("sls_ord_num").alias("o"), f("sls_prd_key").alias("p")).distinct()
+    brute = (items.alias("x").join(items.alias("y"), "o").where("x.p < y.p")
+             .groupBy(F.col("x.p").alias("product_a"), F.col("y.p").alias("product_b"))
+             .count().where("count >= 3"))
+    want = sorted(map(tuple, brute.collect()))
+    for threshold in (3, 8, 100):
+        got = sorted(map(tuple, basket_pairs_from(sales, large_order_products=threshold).collect()))
+        assert got == want, threshold
