@@ -65,14 +65,32 @@ def lookup_keys(fact: DataFrame, dims: Sequence[tuple], carry: Sequence[Sequence
     """
     out = fact
     carry = list(carry) or [()] * len(dims)
+    fact_columns = list(fact.columns)
     for (dim, fact_key, natural, surrogate), extra in zip(dims, carry):
-        slim = dim.select(F.col(natural).alias("__natural"), F.col(surrogate), *extra)
+        # Not a literal, so the optimizer keeps it as a join key instead of
+        # folding it into a filter; -1 (a NULL natural key) matches nothing.
+        dim_salt = F.when(F.col(natural).isNull(), F.lit(-1)).otherwise(F.lit(0))
+        slim = dim.select(F.col(natural).alias("__natural"), F.col(surrogate), *extra,
+                          dim_salt.alias("__salt_d"))
         left = fold(out[fact_key]) if dict(out.dtypes)[fact_key] == "string" else out[fact_key]
         right = fold(slim["__natural"]) if dict(slim.dtypes)["__natural"] == "string" else slim["__natural"]
-        out = out.join(slim, left == right, "left").drop("__natural")
+        salted = out.withColumn("__salt_f", null_key_salt(left, fact_columns))
+        cond = (left == right) & (salted["__salt_f"] == slim["__salt_d"])
+        out = salted.join(slim, cond, "left").drop("__natural", "__salt_f", "__salt_d")
     return out
 
 
+NULL_KEY_SPREAD = 1024
+
+
+def null_key_salt(key: Column, columns: Sequence[str]) -> Column:
+    """0 for rows with a key; for NULL keys a value 1..NULL_KEY_SPREAD hashed
+    from the row.  Used as a second join key, it spreads rows that cannot
+    match (a NULL key never does) over many partitions instead of one."""
+    spread = (F.abs(F.xxhash64(*[F.col(c) for c in columns])) % NULL_KEY_SPREAD + 1).cast("int")
+    return F.when(key.isNull(), spread).otherwise(F.lit(0))
+
+
 def missing_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
                  null_aware: bool = True) -> DataFrame:
     """Child rows whose key is absent from the parent (an anti join).

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starforge import AS_OF_DEFAULT
 from starforge.functions.text import fold
 from starforge.operators import missing_keys
+from starforge.operators.relational import null_key_salt
 from starforge.operators.checks import (after_any, bad_int_date, bad_measures,
                                         check_not_blank, check_primary_key,
                                         check_whitespace as padded_values, join_fanout,
@@ -145,11 +146,18 @@ def product_join_fanout(silver_products: DataFrame, silver_categories: DataFrame
 
 def star_integrity(star: StarSchema) -> DataFrame:
     """Fact rows whose product or customer key is NULL or has no dimension row."""
-    pk = star.dim_products.select(F.col("product_key").alias("__pk")).distinct()
-    ck = star.dim_customers.select(F.col("customer_key").alias("__ck")).distinct()
+    # NULL keys (the usual orphans) get a spread-out second join key so they do
+    # not all land in one partition of a sort-merge join.
+    def keys(dim, name, alias):
+        k = F.col(name)
+        return dim.select(k.alias(alias), F.when(k.isNull(), -1).otherwise(0).alias(alias + "_s")).distinct()
+    pk = keys(star.dim_products, "product_key", "__pk")
+    ck = keys(star.dim_customers, "customer_key", "__ck")
     fact = star.fact_sales
-    joined = (fact.join(pk, fact["product_key"] == pk["__pk"], "left")
-                  .join(ck, fact["customer_key"] == ck["__ck"], "left"))
+    fact = (fact.withColumn("__pk_s", null_key_salt(F.col("product_key"), FACT_COLUMNS))
+                .withColumn("__ck_s", null_key_salt(F.col("customer_key"), FACT_COLUMNS)))
+    joined = (fact.join(pk, (fact["product_key"] == pk["__pk"]) & (fact["__pk_s"] == pk["__pk_s"]), "left")
+                  .join(ck, (fact["customer_key"] == ck["__ck"]) & (fact["__ck_s"] == ck["__ck_s"]), "left"))
     flagged = joined.select(*FACT_COLUMNS,
                             F.col("__pk").isNull().alias("missing_product"),
                             F.col("__ck").isNull().alias("missing_customer"))
