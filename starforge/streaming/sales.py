@@ -44,11 +44,19 @@ def table_stream(spark: SparkSession, folder: str, name: str, ddl: str | None =
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     table_dir = os.path.join(folder, f"{name}.parquet")
-    if os.path.isdir(table_dir):
+    if _is_dir(spark, table_dir):
         return reader.parquet(table_dir)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _start(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
