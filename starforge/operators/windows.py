@@ -55,6 +55,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
                        *[F.col(f"__best.{c}").alias(c) for c in payload]).select(df.columns)
 
 
+# Largest input that a single task may order on its own; above it the
+# range-partitioned plans are used.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def _at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has at most ``rows`` rows (reads at most rows + 1)."""
+    return rows > 0 and df.limit(rows + 1).count() <= rows
+
+
 def _pinned(ranged: DataFrame) -> DataFrame:
     """Checkpoint range-partitioned rows together with their partition ids.
 
@@ -69,7 +79,8 @@ def _pinned(ranged: DataFrame) -> DataFrame:
 
 
 def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
-                  name: str, num_partitions: int | None = None) -> DataFrame:
+                  name: str, num_partitions: int | None = None,
+                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``name``: ``value`` of the next row with the same ``key`` when rows
     are ordered by the ``order`` columns (ascending, NULLs first).
 
@@ -79,8 +90,13 @@ def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
     partitions.  Inside a partition the lead comes from a window over
     ``(partition, key)``; the last row of a partition takes its successor from
     a table holding the first row of each partition (one row per partition,
-    so broadcasting it is bounded by the partition count).
+    so broadcasting it is bounded by the partition count).  Inputs of at most
+    ``single_task_rows`` rows (checked first) use the plain window, which is
+    then bounded and cheaper.
     """
+    if _at_most(df, single_task_rows):
+        w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return df.withColumn(name, F.lead(F.col(value)).over(w))
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col("__key").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
@@ -117,7 +133,8 @@ def derive_end_date(df: DataFrame, key: str, start: str, tiebreak: Sequence[str]
 
 
 def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None,
+                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Number rows 1..N in the global order ``order`` (dense, no gaps).
 
     The rows are range-partitioned on the full sort order and sorted within
@@ -125,7 +142,12 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
     of all earlier ranges.  The table of per-range counts has one row per
     partition, so broadcasting it is bounded by the partition count, not by
     the data.  ``order`` should be a total order up to exact repeats.
+    Inputs of at most ``single_task_rows`` rows (checked first) are numbered
+    by a plain global window instead, which is then bounded and cheaper.
     """
+    if _at_most(df, single_task_rows):
+        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return numbered.select(name, *[F.col(c) for c in df.columns])
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = _pinned(df.repartitionByRange(n, *order)
