@@ -3,6 +3,9 @@
 * ``silver_sales_stream``: cleans order lines as they arrive and appends them
   to a Parquet file sink; the sink's commit log makes each micro-batch land
   exactly once.
+  Stores given to the table-writing streams should keep only a few of their
+  own versions (``TableStore(keep_own_versions=2)``), since every micro-batch
+  writes a new version.
 * ``daily_sales_stream``: running totals per order date.  The aggregate
   state holds one row per calendar day (bounded by the calendar, not by the
   data), so lines dated long before their neighbours still count; there is no
@@ -143,7 +146,7 @@ def stream_silver_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF
 
 def stream_daily_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     base = _folder(spark, "stream-daily-sales")
-    store = TableStore(spark, os.path.join(base, "warehouse"))
+    store = TableStore(spark, os.path.join(base, "warehouse"), keep_own_versions=2)
     _run(daily_sales_stream(table_stream(spark, source_dir, "crm_sales_details"), store,
                             os.path.join(base, "checkpoint"), as_of=as_of))
     return store.table("gold", "daily_sales")
@@ -151,7 +154,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF_
 
 def stream_latest_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     base = _folder(spark, "stream-latest-customers")
-    store = TableStore(spark, os.path.join(base, "warehouse"))
+    store = TableStore(spark, os.path.join(base, "warehouse"), keep_own_versions=2)
     _run(latest_customers_stream(table_stream(spark, source_dir, "crm_cust_info"), store,
                                  os.path.join(base, "checkpoint"), as_of=as_of))
     return store.table("silver", "crm_cust_info")
