@@ -19,6 +19,7 @@ from starforge.operators import (current_rows, enrich, fold_group_agg, lookup_ke
 from starforge.plans.silver import SILVER_CTES, silver_frames
 from starforge.schemas import GOLD, columns
 from starforge.session import checkpoint_root
+from starforge.sources.warehouse import default_store
 
 CUSTOMER_COLUMNS = columns(GOLD["dim_customers"])
 PRODUCT_COLUMNS = columns(GOLD["dim_products"])
@@ -204,7 +205,6 @@ def sales_enriched(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFA
     Each write task writes its own rows' years; rows are not shuffled by year,
     which would put a whole (or undated) year into one task.
     """
-    from starforge.plans.loads import default_store
     store = default_store(spark)
     store.write(enrich_sales(star_from_sources(spark, source_dir, as_of)), "gold",
                 "sales_enriched", partition_by=["order_year"])

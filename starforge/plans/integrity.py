@@ -16,7 +16,7 @@ from starforge import AS_OF_DEFAULT
 from starforge.functions.text import fold
 from starforge.operators import current_rows, missing_keys
 from starforge.operators.checks import unpivot_columns
-from starforge.plans.gold import GOLD_CTES
+from starforge.plans.gold import GOLD_CTES, build_dim_products
 from starforge.plans.silver import silver_frames
 from starforge.schemas import BRONZE, columns
 from starforge.sources.tables import read_source
@@ -135,7 +135,6 @@ def customer_key_crosswalk(spark: SparkSession, source_dir: str, as_of: str = AS
 
 
 def products_without_category(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    from starforge.plans.gold import build_dim_products
     s = silver_frames(spark, source_dir, as_of, ["crm_prd_info", "erp_px_cat_g1v2"])
     dim = build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     return products_without_category_from(dim, s["erp_px_cat_g1v2"])

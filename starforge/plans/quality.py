@@ -23,6 +23,7 @@ from starforge.operators.checks import (after_any, bad_int_date, bad_measures,
 from starforge.plans.gold import GOLD_CTES, FACT_COLUMNS, StarSchema, build_star
 from starforge.plans.silver import silver_frames
 from starforge.sources.tables import read_source, read_sources
+from starforge.sources.warehouse import default_store
 
 # Columns whose values must carry no surrounding spaces, per raw table.
 WHITESPACE_COLUMNS = {
@@ -321,7 +322,6 @@ def quality_report_frame(spark: SparkSession, source_dir: str,
 def quality_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Run every check over the raw tables, write the report as the table
     ``gold.quality_report`` in the warehouse store, and return it."""
-    from starforge.plans.loads import default_store
     store = default_store(spark)
     store.write(quality_report_frame(spark, source_dir, as_of), "gold", "quality_report")
     return store.table("gold", "quality_report")

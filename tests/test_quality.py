@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from starforge.plans import quality
 from starforge.schemas import BRONZE, struct
 
