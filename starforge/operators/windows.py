@@ -78,11 +78,30 @@ def _pinned(ranged: DataFrame) -> DataFrame:
     return ranged.checkpoint(eager=True)
 
 
+def _sort_orders(order: Sequence[str], reverse: bool) -> list[Column]:
+    if reverse:
+        return [F.col(c).desc_nulls_last() for c in order]
+    return [F.col(c).asc_nulls_first() for c in order]
+
+
+def _ranged_by_key(df: DataFrame, key: Column, order: Sequence[str], reverse: bool,
+                   num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on ``(key, *order)`` with ``__key`` and ``__part``,
+    checkpointed so every later step sees the same partitioning."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col("__key").asc_nulls_first(), *_sort_orders(order, reverse)]
+    return _pinned(df.withColumn("__key", key).repartitionByRange(n, *sort)
+                   .withColumn("__part", F.spark_partition_id()))
+
+
 def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
                   name: str, num_partitions: int | None = None,
-                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                  single_task_rows: int = SINGLE_TASK_ROWS, reverse: bool = False) -> DataFrame:
     """Add ``name``: ``value`` of the next row with the same ``key`` when rows
-    are ordered by the ``order`` columns (ascending, NULLs first).
+    are ordered by the ``order`` columns (ascending, NULLs first).  With
+    ``reverse`` the order is descending with NULLs last, which makes the
+    result the previous row's value in the ascending order.
 
     Equivalent to ``lead(value).over(partitionBy(key).orderBy(order))`` but
     without sending all rows of a key to one task.  Rows are range-partitioned
@@ -94,32 +113,71 @@ def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
     ``single_task_rows`` rows (checked first) use the plain window, which is
     then bounded and cheaper.
     """
+    sort = _sort_orders(order, reverse)
     if _at_most(df, single_task_rows):
-        w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return df.withColumn(name, F.lead(F.col(value)).over(w))
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col("__key").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
-    ranged = _pinned(df.withColumn("__key", key).repartitionByRange(n, *sort)
-                     .withColumn("__part", F.spark_partition_id()))
-    local = Window.partitionBy("__part", "__key").orderBy(*sort[1:])
+        return df.withColumn(name, F.lead(F.col(value)).over(Window.partitionBy(key).orderBy(*sort)))
+    ranged = _ranged_by_key(df, key, order, reverse, num_partitions)
+    local = Window.partitionBy("__part", "__key").orderBy(*sort)
     with_local = ranged.withColumn("__local_next", F.lead(F.col(value)).over(local))
-    # min(struct) over fields in sort order is the first row of the partition.
-    first = F.min(F.struct(F.col("__key").alias("k"),
-                           *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                           F.col(value).alias("v")))
-    firsts = ranged.groupBy("__part").agg(first.alias("__first"))
+    # The first row of each partition in the sort order.  Keys ascend with
+    # NULL first; within a key the order ascends with NULLs first, or with
+    # ``reverse`` descends with NULLs last.  min(struct) / max(struct) give
+    # exactly those orders, NULL fields counting as smallest.
+    fields = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                      F.col(value).alias("v"))
+    if not reverse:
+        firsts = ranged.groupBy("__part").agg(
+            F.min(F.struct(F.col("__key").isNotNull().alias("kn"), F.col("__key").alias("k"),
+                           fields.alias("f"))).alias("__first"))
+        firsts = firsts.select("__part", F.col("__first.k").alias("__fk"),
+                               F.col("__first.f.v").alias("__fv"))
+    else:
+        smallest = ranged.groupBy("__part").agg(
+            F.min(F.struct(F.col("__key").isNotNull().alias("kn"), F.col("__key").alias("k")))
+            .getField("k").alias("__k0"))
+        firsts = (ranged.join(F.broadcast(smallest), "__part")
+                  .where(F.col("__key").eqNullSafe(F.col("__k0")))
+                  .groupBy("__part").agg(F.first("__k0").alias("__fk"),
+                                         F.max(fields).getField("v").alias("__fv")))
     by_part = Window.orderBy("__part")
     successor = firsts.select(
         "__part",
-        F.lead(F.col("__first.k")).over(by_part).alias("__next_key"),
-        F.lead(F.col("__first.v")).over(by_part).alias("__next_value"))
+        F.lead(F.col("__fk")).over(by_part).alias("__next_key"),
+        F.lead(F.col("__fv")).over(by_part).alias("__next_value"))
     joined = with_local.join(F.broadcast(successor), "__part", "left")
     crosses = F.col("__local_next").isNull() & F.col("__next_key").eqNullSafe(F.col("__key"))
     carried = F.when(crosses, F.col("__next_value")).otherwise(F.col("__local_next"))
     return joined.select(*[F.col(c) for c in df.columns], carried.alias(name))
 
 
+def position_in_order(df: DataFrame, key: Column, order: Sequence[str], name: str,
+                      num_partitions: int | None = None,
+                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add ``name``: the 1-based position of each row among the rows of its
+    ``key`` ordered by ``order`` (ascending, NULLs first), like ``row_number``.
+
+    Distributed like ``next_in_order``: a position is the row's position in
+    its (partition, key) group plus the key's row count in earlier
+    partitions.  Those counts are summed by a window that holds at most one
+    row per partition for each key.
+    """
+    sort = _sort_orders(order, False)
+    if _at_most(df, single_task_rows):
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*sort)))
+    ranged = _ranged_by_key(df, key, order, False, num_partitions)
+    local = ranged.withColumn("__local_pos", F.row_number().over(
+        Window.partitionBy("__part", "__key").orderBy(*sort)))
+    counts = ranged.groupBy("__part", "__key").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("__key").orderBy("__part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.col("__key").alias("__k"),
+                            F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    joined = local.join(offsets, (local["__part"] == offsets["__part"])
+                        & local["__key"].eqNullSafe(offsets["__k"]))
+    position = (F.col("__local_pos") + F.col("__before")).cast("int")
+    return joined.select(*[F.col(c) for c in df.columns], position.alias(name))
+
+
 def derive_end_date(df: DataFrame, key: str, start: str, tiebreak: Sequence[str],
                     end_name: str = "__end") -> DataFrame:
     """End each version the day before the next version of its key starts.

@@ -19,7 +19,8 @@ from starforge.functions.text import fold
 from starforge.operators import fold_group_agg, surrogate_key
 from starforge.plans.gold import GOLD_CTES, StarSchema, enrich_sales, star_from_sources
 from starforge.functions import default_null, split_composite_key, to_day
-from starforge.plans.silver import product_version_window, silver_frames
+from starforge.operators.windows import next_in_order, position_in_order
+from starforge.plans.silver import PRODUCT_VERSION_ORDER, silver_frames
 from starforge.session import checkpoint_root
 from starforge.sources.tables import read_source
 
@@ -366,18 +367,28 @@ def product_cost_history_from(crm_prd_info: DataFrame) -> DataFrame:
     """Every product version with its range, version number and cost change.
 
     Versions are ordered exactly as the silver product plan orders them to
-    derive end dates; one window gives the end date, position and previous cost.
+    derive end dates.  The next start, the previous cost and the position
+    come from the distributed ordered operators, so a product key with very
+    many versions is not ordered in one task.
     """
-    w = product_version_window()
+    key = fold(F.col("prd_key"))
+    order = ["prd_start_dt", *PRODUCT_VERSION_ORDER]
+    base = crm_prd_info.withColumn("__cost", default_null("prd_cost", 0))
+    # Positions first: exact repeated rows tie on every column, and ordering
+    # the other passes by position too keeps each row paired with its own
+    # neighbours.
+    ordered = position_in_order(base, key, order, "__version")
+    total = [*order, "__version"]
+    ordered = next_in_order(ordered, key, total, "prd_start_dt", "__next_start")
+    ordered = next_in_order(ordered, key, total, "__cost", "__prev_cost", reverse=True)
     cat_id, number = split_composite_key("prd_key")
-    cost = default_null("prd_cost", 0)
-    end = F.date_sub(F.lead("prd_start_dt").over(w).cast("date"), 1)
-    out = crm_prd_info.select(
+    out = ordered.select(
         "prd_id", number.alias("prd_key"), cat_id.alias("cat_id"),
-        to_day("prd_start_dt").alias("prd_start_dt"), end.alias("prd_end_dt"),
-        cost.alias("prd_cost"),
-        F.row_number().over(w).cast("int").alias("version"),
-        (cost - F.lag(cost).over(w)).cast("int").alias("cost_change"))
+        to_day("prd_start_dt").alias("prd_start_dt"),
+        F.date_sub(F.col("__next_start").cast("date"), 1).alias("prd_end_dt"),
+        F.col("__cost").alias("prd_cost"),
+        F.col("__version").cast("int").alias("version"),
+        (F.col("__cost") - F.col("__prev_cost")).cast("int").alias("cost_change"))
     return out.withColumn("is_current", F.col("prd_end_dt").isNull())
 
 

@@ -143,3 +143,20 @@ def test_small_and_distributed_paths_agree(spark):
     a = next_in_order(df, F.col("k"), ["t"], "t", "n")
     b = next_in_order(df, F.col("k"), ["t"], "t", "n", num_partitions=5, single_task_rows=0)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_previous_and_position_match_windows_on_a_dominant_key(spark):
+    from starforge.operators.windows import next_in_order, position_in_order
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 5 == 0, F.concat(F.lit("k"), (F.col("id") % 7).cast("string")))
+         .when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.lit("hot")).alias("k"),
+        F.when(F.col("id") % 13 == 0, F.lit(None)).otherwise(F.col("id") * 37 % 1009).alias("t"),
+        F.col("id").alias("id"))
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first())
+    want = df.select("k", "t", "id", F.lag("t").over(w).alias("prev"), F.row_number().over(w).alias("pos"))
+    got = next_in_order(df, F.col("k"), ["t", "id"], "t", "prev", num_partitions=9,
+                        single_task_rows=0, reverse=True)
+    got = position_in_order(got, F.col("k"), ["t", "id"], "pos", num_partitions=9, single_task_rows=0)
+    cols = ["k", "t", "id", "prev", "pos"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
+        sorted(map(tuple, want.select(cols).collect()), key=repr)
