@@ -89,14 +89,25 @@ def product_performance_from(enriched: DataFrame) -> DataFrame:
                         F.coalesce(_sum("quantity"), F.lit(0).cast("bigint")).alias("total_quantity"),
                         F.coalesce(_sum("sales_amount"), F.lit(0).cast("bigint")).alias("total_sales"),
                         F.countDistinct("customer_key").alias("customers")))
-    # One row per product: windows over the aggregated products only.
-    by_category = Window.partitionBy("category")
-    ranked = Window.partitionBy("category").orderBy(F.col("total_sales").desc())
-    return per_product.select(
+    # The per-product table feeds a size check, the ranking and the category
+    # totals: checkpoint it once instead of recomputing the fact for each.
+    checkpoint_root(enriched.sparkSession)
+    per_product = per_product.checkpoint()
+    # Rank = the first position among products of the category with the
+    # same sales, positions ordered by sales descending (ties by key).
+    ranked = position_in_order(per_product.withColumn("__neg_sales", -F.col("total_sales")),
+                               F.col("category"), ["__neg_sales", "product_key"], "__pos")
+    ties = (ranked.groupBy(F.col("category").alias("__tc"), F.col("total_sales").alias("__ts"))
+            .agg(F.min("__pos").alias("__rank")))
+    totals = (per_product.groupBy(F.col("category").alias("__cc"))
+              .agg(F.sum("total_sales").alias("__category_total")))
+    out = (ranked.join(ties, ranked["category"].eqNullSafe(ties["__tc"])
+                       & (ranked["total_sales"] == ties["__ts"]))
+                 .join(totals, ranked["category"].eqNullSafe(totals["__cc"])))
+    return out.select(
         "product_key", "product_number", "category", "line_count", "total_quantity",
-        "total_sales", "customers",
-        F.rank().over(ranked).cast("int").alias("category_rank"),
-        _ratio(F.col("total_sales"), F.sum("total_sales").over(by_category)).alias("category_share"))
+        "total_sales", "customers", F.col("__rank").cast("int").alias("category_rank"),
+        _ratio(F.col("total_sales"), F.col("__category_total")).alias("category_share"))
 
 
 def top_products_per_category_from(performance: DataFrame, k: int = 5) -> DataFrame:
