@@ -95,11 +95,19 @@ def conflicting_customer_attributes_from(silver_demographics: DataFrame,
 def duplicate_sales_lines_from(crm_sales_details: DataFrame) -> DataFrame:
     """Raw order lines sent more than once, identical in every column.
 
-    A group-by on all columns: partial aggregation before the shuffle reduces
-    even a heavily repeated line to one row per task.
+    Two passes keep the shuffle small: first only a 64-bit hash of each line
+    is counted (partial aggregation reduces a heavily repeated line to one row
+    per task), then only lines whose hash occurs more than once are grouped
+    on their full contents.  Equal lines always share a hash, so nothing is
+    missed; a hash collision only adds a candidate that the exact grouping
+    then drops.
     """
     cols = columns(BRONZE["crm_sales_details"])
-    return (crm_sales_details.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    line_hash = F.xxhash64(*[F.col(c) for c in cols])
+    repeated = (crm_sales_details.groupBy(line_hash.alias("__h"))
+                .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__h"))
+    candidates = crm_sales_details.withColumn("__h", line_hash).join(repeated, "__h", "left_semi")
+    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -96,7 +96,9 @@ def int_dates(crm_sales_details: DataFrame, lo: int = INT_DATE_LO,
 
     One row per bad value occurrence; 0 is shown as NULL.
     """
-    pairs = unpivot_columns(crm_sales_details, INT_DATE_COLUMNS)
+    suspects = crm_sales_details.where(
+        F.greatest(*[bad_int_date(c, lo, hi) for c in INT_DATE_COLUMNS]))
+    pairs = unpivot_columns(suspects.select(INT_DATE_COLUMNS), INT_DATE_COLUMNS)
     return (pairs.where(bad_int_date("value", lo, hi))
             .select("column_name", F.nullif(F.col("value"), F.lit(0)).alias("value")))
 

@@ -60,3 +60,15 @@ def test_sales_measures_and_date_order(spark):
     sales = spark.createDataFrame(rows, struct(SILVER["crm_sales_details"]))
     assert [r[0] for r in quality.sales_date_order(sales).collect()] == ["SO1"]
     assert [r[0] for r in quality.sales_measures(sales).collect()] == ["SO2"]
+
+
+def test_duplicate_lines_exact_despite_hash_collisions(spark):
+    from starforge.plans.integrity import duplicate_sales_lines_from
+    # Made-up lines: a true repeat (3 copies), and two different lines whose
+    # row hashes collide because Spark's hash skips NULL columns.
+    line = ("SO1", "P1", 7, 20240101, 20240102, 20240103, 10, 1, 10)
+    a = ("A", None, None, None, None, None, None, None, None)
+    b = (None, "A", None, None, None, None, None, None, None)
+    df = _df(spark, "crm_sales_details", [line, line, line, a, b])
+    got = [tuple(r) for r in duplicate_sales_lines_from(df).collect()]
+    assert got == [line + (3,)]
