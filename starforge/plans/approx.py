@@ -60,9 +60,15 @@ def approx_top_products_from(crm_sales_details: DataFrame,
 def sample_sales_by_category_from(enriched: DataFrame, fraction: float = 0.05,
                                   seed: int = 17) -> DataFrame:
     """A stratified sample: each line kept with the same probability
-    ``fraction`` within its category, so every category keeps its share."""
-    return (enriched.withColumn("__u", F.rand(seed))
-            .where(F.col("__u") < fraction).drop("__u"))
+    ``fraction`` within its category, so every category keeps its share.
+
+    The draw is a hash of the line's values and ``seed`` rather than a random
+    number, so a recomputed task (after a lost executor) keeps exactly the
+    same lines.  Exact copies of a line share their draw.
+    """
+    draw = (F.abs(F.xxhash64(F.lit(seed), *[F.col(c) for c in enriched.columns]))
+            % 1_000_000) / 1_000_000.0
+    return enriched.where(draw < fraction)
 
 
 def approx_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,3 +66,15 @@ def test_forecast_continues_a_linear_trend(spark):
     out = segments.monthly_sales_forecast_from(enriched, horizon=2).orderBy("months_ahead").collect()
     assert [r["month"] for r in out] == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
     assert [r["forecast_sales"] for r in out] == [2300.0, 2400.0]
+
+
+def test_sample_keeps_the_fraction_per_category_and_repeats(spark, sf_medium):
+    enriched = enrich_sales(star_from_sources(spark, sf_medium))
+    sample = approx.sample_sales_by_category_from(enriched, fraction=0.1)
+    first = sorted(map(repr, sample.collect()))
+    assert first == sorted(map(repr, approx.sample_sales_by_category_from(enriched, 0.1).collect()))
+    sizes = {r[0]: r[1] for r in enriched.groupBy("category").count().collect()}
+    kept = {r[0]: r[1] for r in sample.groupBy("category").count().collect()}
+    for category, n in sizes.items():
+        if n >= 2000:
+            assert abs(kept.get(category, 0) / n - 0.1) < 0.03
