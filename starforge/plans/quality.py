@@ -21,7 +21,7 @@ from starforge.operators.checks import (after_any, bad_int_date, bad_measures,
                                         check_whitespace as padded_values, join_fanout,
                                         unpivot_columns)
 from starforge.plans.gold import GOLD_CTES, FACT_COLUMNS, StarSchema, build_star
-from starforge.plans.silver import silver_frames
+from starforge.plans.silver import sales_clean_columns, silver_frames
 from starforge.sources.tables import read_source, read_sources
 from starforge.sources.warehouse import default_store
 
@@ -191,20 +191,40 @@ def all_checks(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
     }
 
 
-def _fused_row_counts(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
-    """Counts of the row-level checks, one conditional aggregate per table."""
-    sales = silver["crm_sales_details"].agg(
-        F.count_if(sales_date_order_condition()).alias("check_sales_date_order"),
-        F.count_if(sales_measures_condition()).alias("check_sales_measures"))
-    raw_sales = bronze["crm_sales_details"].agg(
-        sum((F.count_if(bad_int_date(c, INT_DATE_LO, INT_DATE_HI)) for c in INT_DATE_COLUMNS),
-            F.lit(0).cast("bigint")).alias("check_int_dates"))
+def _fused_row_counts(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
+                      silver_from_bronze: bool = False) -> DataFrame:
+    """Counts of the row-level checks, one conditional aggregate per table.
+
+    With ``silver_from_bronze`` (silver sales is the silver plan over these
+    raw lines, not a stored table) the raw and cleaned order-line checks
+    share one scan of the raw lines.
+    """
+    int_dates_count = sum((F.count_if(bad_int_date(c, INT_DATE_LO, INT_DATE_HI))
+                           for c in INT_DATE_COLUMNS), F.lit(0).cast("bigint"))
+    if silver_from_bronze:
+        raw = bronze["crm_sales_details"]
+        flags = [bad_int_date(c, INT_DATE_LO, INT_DATE_HI).alias(f"__bad_{c}")
+                 for c in INT_DATE_COLUMNS]
+        both = raw.select(*flags, *sales_clean_columns())
+        fused = both.agg(
+            F.count_if(sales_date_order_condition()).alias("check_sales_date_order"),
+            F.count_if(sales_measures_condition()).alias("check_sales_measures"),
+            sum((F.count_if(F.col(f"__bad_{c}")) for c in INT_DATE_COLUMNS),
+                F.lit(0).cast("bigint")).alias("check_int_dates"))
+        sales, raw_sales = fused, None
+    else:
+        sales = silver["crm_sales_details"].agg(
+            F.count_if(sales_date_order_condition()).alias("check_sales_date_order"),
+            F.count_if(sales_measures_condition()).alias("check_sales_measures"))
+        raw_sales = bronze["crm_sales_details"].agg(int_dates_count.alias("check_int_dates"))
     products = silver["crm_prd_info"].agg(
         F.count_if(product_date_order_condition()).alias("check_product_date_order"))
     raw_products = bronze["crm_prd_info"].agg(
         F.count_if(product_cost_condition()).alias("check_product_cost"))
     parts = []
     for df in (sales, raw_sales, products, raw_products):
+        if df is None:
+            continue
         names = df.columns
         parts.append(df.unpivot([], names, "check_name", "violations"))
     out = parts[0]
@@ -224,13 +244,14 @@ CHECK_ORDER = ["check_customer_keys", "check_product_keys", "check_whitespace",
 
 
 def quality_report_from(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
-                        star: StarSchema, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+                        star: StarSchema, as_of: str = AS_OF_DEFAULT,
+                        silver_from_bronze: bool = False) -> DataFrame:
     """One row per check: its name, violation count and pass flag.
 
     The whole report is one DataFrame, so one action computes every check.
     """
     checks = all_checks(bronze, silver, star, as_of)
-    out = _fused_row_counts(bronze, silver)
+    out = _fused_row_counts(bronze, silver, silver_from_bronze)
     for name in CHECK_ORDER:
         if name in ROW_CHECKS:
             continue
@@ -318,7 +339,7 @@ def quality_report_frame(spark: SparkSession, source_dir: str,
                          as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """The report over the raw tables in ``source_dir``, not yet written."""
     bronze, silver = _inputs(spark, source_dir, as_of)
-    return quality_report_from(bronze, silver, build_star(silver), as_of)
+    return quality_report_from(bronze, silver, build_star(silver), as_of, silver_from_bronze=True)
 
 
 def quality_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
