@@ -20,7 +20,7 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="starforge-tests")
+    session = build_session("local[*]", shuffle_partitions=8, app_name="starforge-tests")
     scratch = tempfile.mkdtemp(prefix="starforge-tests-")
     session.sparkContext.setCheckpointDir(scratch)
     yield session
