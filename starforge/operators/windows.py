@@ -1,11 +1,14 @@
-"""Ordered operators: latest row per key, version end dates, dense keys.
-
-None of them sorts a whole table, or a whole key, in one task.  ``latest_per_key`` is an
-aggregate with a partial step before the shuffle, so a key that holds a
-large share of the rows is reduced on every map task first.  ``surrogate_key``
-numbers rows 1..N in a global order by range-partitioning on the whole sort
-order, counting each range and adding the running offsets, which avoids the
-single-partition window a plain ``row_number().over(orderBy(...))`` needs.
+"""Ordered operators: latest row per key, dense keys, and the next row,
+previous row and position of each row within a key.
+
+None of them sorts a whole table, or a whole key, in one task.
+``latest_per_key`` is an aggregate with a partial step before the shuffle,
+so a key that holds a large share of the rows is reduced on every map task
+first.  ``surrogate_key``, ``next_in_order`` and ``position_in_order``
+range-partition on the whole sort order, so a large key spans several
+tasks, and stitch the ranges together with small tables of one row per
+partition.  Inputs proven small by a row-count check use the plain window,
+which is cheaper and then bounded.
 """
 
 from __future__ import annotations
@@ -61,7 +64,9 @@ SINGLE_TASK_ROWS = 1_000_000
 
 
 def _at_most(df: DataFrame, rows: int) -> bool:
-    """Whether ``df`` has at most ``rows`` rows (reads at most rows + 1)."""
+    """Whether ``df`` has at most ``rows`` rows.  The count stops after
+    ``rows + 1`` rows where the plan allows it; stages before a shuffle still
+    run in full."""
     return rows > 0 and df.limit(rows + 1).count() <= rows
 
 
