@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import WORD, read_table, written
@@ -32,3 +32,108 @@ def patience(pairs: list[tuple[int, int]]) -> list[int]:
         run.append(at)
         at = back[at]
     return run[::-1]
+
+
+def common_blocks(later: list[int], earlier: list[int]) -> list[int]:
+    """Positions in ``later`` of the lines that patience diff aligns with ``earlier``.
+
+    Lines are given by their hashes.  Those that both documents have once are
+    anchors; around each, equal neighbours join the block.
+    """
+    def once(lines):
+        places: dict[int, int] = {}
+        for at, line in enumerate(lines):
+            places[line] = -1 if line in places else at
+        return places
+
+    theirs = once(earlier)
+    pairs = [(at, theirs[line]) for line, at in once(later).items() if at >= 0 and theirs.get(line, -1) >= 0]
+    aligned = set()
+    for i in patience(pairs):
+        for step in (-1, 1):
+            a, b = pairs[i]
+            while (0 <= a < len(later) and 0 <= b < len(earlier) and later[a] == earlier[b]
+                   and (a not in aligned or (a, b) == pairs[i])):
+                aligned.add(a)
+                a, b = a + step, b + step
+    return sorted(aligned)
+
+
+def long_blocks(aligned: np.ndarray, words: np.ndarray, least: int) -> list[int]:
+    """The aligned positions whose unbroken block has at least ``least`` words.
+
+    Lines without words neither break a block nor count in it.
+    """
+    inside = np.zeros(len(words), bool)
+    inside[aligned] = True
+    deleted, block = [], []
+    for at, count in enumerate(words):
+        if inside[at] or (count == 0 and block):
+            block.append(at)
+        if (not inside[at] and count) or at == len(words) - 1:
+            if sum(words[i] for i in block) >= least:
+                deleted += [i for i in block if inside[i] or i < block[-1]]
+            block = []
+    return deleted
+
+
+def repeated_blocks(docs: DataFrame, anchor_words: int = 5, least_words: int = 20) -> DataFrame:
+    """Per document that repeats earlier ones: doc_id and ``repeated``, its line numbers from 0.
+
+    A line of ``anchor_words`` words or more is rare enough not to recur by
+    chance.  Each such line leads to the earliest document (by doc_id) that has
+    it, which finds every repeated line without pairing all documents that
+    share it.  Aligned blocks count from ``least_words`` words on.
+    """
+    split = F.split(F.col("text"), "\n")
+    lines = written(docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.transform(split, lambda line: F.xxhash64(F.trim(line))).alias("lines"),
+        F.transform(split, lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"))
+        .groupBy("doc_id").agg(F.min(F.struct("lines", "words")).alias("first")).select("doc_id", "first.*"), "lines")
+    anchors = lines.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("at")).where(
+        F.col("at.words") >= anchor_words).select("doc_id", F.col("at.lines").alias("line"))
+    first = written(anchors.groupBy("line").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+                    .where("earliest < latest").select("line", "earliest"), "first-lines")
+    pairs = written(anchors.join(first, "line").where("earliest < doc_id").select("doc_id", "earliest").distinct(),
+                    "line-pairs")
+    both = (pairs.join(lines.select("doc_id", "lines"), "doc_id")
+            .join(lines.select(F.col("doc_id").alias("earliest"), F.col("lines").alias("earlier_lines")), "earliest"))
+
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "aligned": [
+                common_blocks(list(a), list(b)) for a, b in zip(batch["lines"], batch["earlier_lines"])]})
+
+    aligned = (both.select("doc_id", "lines", "earlier_lines").mapInPandas(align, "doc_id long, aligned array<int>")
+               .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("aligned"))).alias("aligned")))
+
+    @F.pandas_udf("array<int>")
+    def blocks(places: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([long_blocks(np.asarray(a, int), np.asarray(w, int), least_words)
+                          for a, w in zip(places, words)])
+
+    return (aligned.join(lines.select("doc_id", "words"), "doc_id")
+            .select("doc_id", blocks("aligned", "words").alias("repeated")).where("size(repeated) > 0"))
+
+
+def remove_repeated_lines(docs: DataFrame, anchor_words: int = 5, least_words: int = 20) -> DataFrame:
+    """``docs`` with repeated blocks cut from the later documents' texts.
+
+    Adds ``removed_lines``, the number of lines cut.  A text that only repeats
+    others becomes empty.  Rows without an id or a text are returned as they
+    are; rows that share an id are not compared with each other, and lines are
+    cut from the first of their texts alone.  An empty table stays empty.
+    """
+    found = written(repeated_blocks(docs, anchor_words, least_words), "repeated-lines").select(
+        F.col("doc_id").alias("cut_doc"), F.col("repeated").alias("cut_lines"))
+    lines = F.split(F.col("text"), "\n")
+    left = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("cut_lines", at)), "\n")
+    return (docs.join(found, F.col("doc_id") == F.col("cut_doc"), "left")
+            .withColumn("text", F.when(F.col("cut_doc").isNull(), F.col("text")).otherwise(left))
+            .withColumn("removed_lines", F.coalesce(F.size("cut_lines"), F.lit(0)))
+            .drop("cut_doc", "cut_lines"))
+
+
+def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that an earlier one has."""
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
