@@ -69,10 +69,10 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def features(stats: pd.DataFrame) -> np.ndarray:
-    """Rates for a word, so that a text's length does not make it unusual."""
+    """Logarithms of rates for a word, so that a text's length does not make it unusual."""
     words = np.maximum(stats["n_words"].to_numpy(float), 1)
-    return np.column_stack([stats["n_symbols"] / words, stats["word_chars"] / words,
-                            stats["n_dup_lines"] / words, stats["n_repeat_words"] / words])
+    return np.log1p(np.column_stack([stats["n_symbols"] / words, stats["word_chars"] / words,
+                                     stats["n_dup_lines"] / words, stats["n_repeat_words"] / words]))
 
 
 def _expected_depth(rows: int) -> float:
@@ -81,30 +81,37 @@ def _expected_depth(rows: int) -> float:
 
 
 class IsolationForest:
-    """Random trees over ``rows``; each sees ``sample`` of them."""
+    """Random trees over ``usual`` rows; each sees ``sample`` of them.
 
-    def __init__(self, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 3):
+    Cuts are drawn from the whole range of ``every`` row, so that they also
+    fall where usual rows have no values: an unusual row is soon alone there,
+    even if many others are unusual in the same way.
+    """
+
+    def __init__(self, usual: np.ndarray, every: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 3):
         random = np.random.default_rng(seed)
-        self.sample = min(sample, len(rows))
-        self.most = math.ceil(math.log2(max(self.sample, 2)))
+        self.sample = min(sample, len(usual))
+        self.most = 2 * math.ceil(math.log2(max(self.sample, 2)))
         self.trees = []
         for _ in range(trees):
             nodes: list[list[float]] = []
-            self._grow(rows[random.choice(len(rows), self.sample, replace=False)], 0, nodes, random)
+            self._grow(usual[random.choice(len(usual), self.sample, replace=False)],
+                       every.min(axis=0), every.max(axis=0), 0, nodes, random)
             self.trees.append(np.array(nodes))
 
-    def _grow(self, rows: np.ndarray, depth: int, nodes: list, random) -> int:
+    def _grow(self, rows: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int, nodes: list, random) -> int:
         """Add the node for ``rows``: [column, cut, lower child, upper child, path length]."""
         at = len(nodes)
         nodes.append([0, math.inf, at, at, depth + _expected_depth(len(rows))])
-        low, high = rows.min(axis=0), rows.max(axis=0)
         spread = np.flatnonzero(high > low)
-        if depth < self.most and len(spread):
+        if depth < self.most and len(rows) > 1 and len(spread):
             column = random.choice(spread)
             cut = random.uniform(low[column], high[column])
             under = rows[:, column] <= cut
-            nodes[at][:4] = [column, cut, self._grow(rows[under], depth + 1, nodes, random),
-                             self._grow(rows[~under], depth + 1, nodes, random)]
+            below, above = high.copy(), low.copy()
+            below[column] = above[column] = cut
+            nodes[at][:4] = [column, cut, self._grow(rows[under], low, below, depth + 1, nodes, random),
+                             self._grow(rows[~under], above, high, depth + 1, nodes, random)]
         return at
 
     def score(self, rows: np.ndarray) -> np.ndarray:
@@ -141,8 +148,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_384,
     """doc_id, the COUNTS, ``base_failed``, ``score`` and ``kept`` for every document.
 
     The forest is fitted on at most ``sample_rows`` documents with the lowest
-    hashes of their ids; the threshold uses every labelled document that the
-    plain rules leave.  Null and empty texts have no words and fail.  Rows
+    hashes of their ids, taking those labelled good as usual (all, where none
+    is); the threshold uses every labelled document that the plain rules leave.  Null and empty texts have no words and fail.  Rows
     with equal ids are judged one by one.  An empty table gives an empty
     result.
     """
@@ -151,10 +158,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_384,
                    | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     stats = written(rule_statistics(docs).withColumn("base_failed", base_failed), "rule-statistics")
     usable = stats.where("not base_failed")
-    sample = usable.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample_rows).select(*COUNTS).toPandas()
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    sample = (usable.join(known, "doc_id", "left").orderBy(F.xxhash64("doc_id"), *COUNTS)
+              .limit(sample_rows).select(*COUNTS, "quality").toPandas())
     if sample.empty:
         return stats.withColumn("score", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
-    forest = spark.sparkContext.broadcast(IsolationForest(features(sample)))
+    good = sample["quality"] == 1
+    forest = spark.sparkContext.broadcast(
+        IsolationForest(features(sample[good] if good.any() else sample), features(sample)))
 
     @F.pandas_udf("double")
     def score(n_words: pd.Series, word_chars: pd.Series, n_symbols: pd.Series, n_dup_lines: pd.Series,
@@ -163,7 +174,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_384,
         return pd.Series(forest.value.score(features(rows)))
 
     scored = stats.withColumn("score", score(*COUNTS))
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     histogram = (scored.where("not base_failed").join(known, "doc_id")
                  .groupBy("quality", F.floor(F.col("score") * bins).cast("int").alias("bin")).count().toPandas())
     return scored.withColumn("kept", ~F.col("base_failed")
