@@ -63,17 +63,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"starforge-{args.command}").getOrCreate()
     if args.command == "refresh":
         store = TableStore(spark, args.store) if args.store else default_store(spark)
-        if args.keep_rejects:
-            audit = loads.audit_frame(spark, loads.load_bronze_results(
-                spark, args.extracts, store, keep_rejects=True))
-            audit.show(truncate=False)
-            if any(r["status"] != "ok" for r in audit.collect()):
-                return 1
-            loads.load_silver(spark, store, args.as_of).show(truncate=False)
-            loads.build_gold(spark, store).show(truncate=False)
-            loads.write_quality_report(spark, store, args.as_of)
-            return 0
-        audit = loads.warehouse_refresh(spark, args.extracts, store, args.as_of)
+        audit = loads.warehouse_refresh(spark, args.extracts, store, args.as_of, args.keep_rejects)
         audit.show(50, truncate=False)
         return 0 if all(r["status"] == "ok" for r in audit.collect()) else 1
     queries = _reports()

@@ -65,7 +65,6 @@ def lookup_keys(fact: DataFrame, dims: Sequence[tuple], carry: Sequence[Sequence
     """
     out = fact
     carry = list(carry) or [()] * len(dims)
-    fact_columns = list(fact.columns)
     for (dim, fact_key, natural, surrogate), extra in zip(dims, carry):
         # Not a literal, so the optimizer keeps it as a join key instead of
         # folding it into a filter; -1 (a NULL natural key) matches nothing.
@@ -74,7 +73,7 @@ def lookup_keys(fact: DataFrame, dims: Sequence[tuple], carry: Sequence[Sequence
                           dim_salt.alias("__salt_d"))
         left = fold(out[fact_key]) if dict(out.dtypes)[fact_key] == "string" else out[fact_key]
         right = fold(slim["__natural"]) if dict(slim.dtypes)["__natural"] == "string" else slim["__natural"]
-        salted = out.withColumn("__salt_f", null_key_salt(left, fact_columns))
+        salted = out.withColumn("__salt_f", null_key_salt(left))
         cond = (left == right) & (salted["__salt_f"] == slim["__salt_d"])
         out = salted.join(slim, cond, "left").drop("__natural", "__salt_f", "__salt_d")
     return out
@@ -83,11 +82,12 @@ def lookup_keys(fact: DataFrame, dims: Sequence[tuple], carry: Sequence[Sequence
 NULL_KEY_SPREAD = 1024
 
 
-def null_key_salt(key: Column, columns: Sequence[str]) -> Column:
-    """0 for rows with a key; for NULL keys a value 1..NULL_KEY_SPREAD hashed
-    from the row.  Used as a second join key, it spreads rows that cannot
-    match (a NULL key never does) over many partitions instead of one."""
-    spread = (F.abs(F.xxhash64(*[F.col(c) for c in columns])) % NULL_KEY_SPREAD + 1).cast("int")
+def null_key_salt(key: Column) -> Column:
+    """0 for rows with a key; for NULL keys a value 1..NULL_KEY_SPREAD from the
+    row's partition.  Used as a second join key, it spreads rows that cannot
+    match (a NULL key never does) over many partitions instead of one, and
+    needs no further column of the row."""
+    spread = F.spark_partition_id() % NULL_KEY_SPREAD + 1
     return F.when(key.isNull(), spread).otherwise(F.lit(0))
 
 
@@ -111,18 +111,6 @@ def missing_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
     return absent.where(F.coalesce(parent_has_null, F.lit(0)) == 0)
 
 
-def key_counts(df: DataFrame, keys: Sequence[str], having: Column | None = None,
-               name: str = "row_count") -> DataFrame:
-    """Rows per key, NULL forming one group, filtered by ``having``."""
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return out if having is None else out.where(having)
-
-
-def distinct_values(df: DataFrame, c: str) -> DataFrame:
-    """Distinct values of one column, NULL included."""
-    return df.select(c).distinct()
-
-
 def fold_group_agg(df: DataFrame, text_keys: Sequence[str], other_keys: Sequence[Column | str],
                    aggs: Sequence[Column]) -> DataFrame:
     """Group on ``fold`` of text keys, showing each group's smallest original value.

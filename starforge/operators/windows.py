@@ -7,8 +7,7 @@ so a key that holds a large share of the rows is reduced on every map task
 first.  ``surrogate_key``, ``next_in_order`` and ``position_in_order``
 range-partition on the whole sort order, so a large key spans several
 tasks, and stitch the ranges together with small tables of one row per
-partition.  Inputs proven small by a row-count check use the plain window,
-which is cheaper and then bounded.
+partition.
 """
 
 from __future__ import annotations
@@ -58,18 +57,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
                        *[F.col(f"__best.{c}").alias(c) for c in payload]).select(df.columns)
 
 
-# Largest input that a single task may order on its own; above it the
-# range-partitioned plans are used.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _at_most(df: DataFrame, rows: int) -> bool:
-    """Whether ``df`` has at most ``rows`` rows.  The count stops after
-    ``rows + 1`` rows where the plan allows it; stages before a shuffle still
-    run in full."""
-    return rows > 0 and df.limit(rows + 1).count() <= rows
-
-
 def _pinned(ranged: DataFrame) -> DataFrame:
     """Checkpoint range-partitioned rows together with their partition ids.
 
@@ -102,7 +89,7 @@ def _ranged_by_key(df: DataFrame, key: Column, order: Sequence[str], reverse: bo
 
 def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
                   name: str, num_partitions: int | None = None,
-                  single_task_rows: int = SINGLE_TASK_ROWS, reverse: bool = False) -> DataFrame:
+                  reverse: bool = False) -> DataFrame:
     """Add ``name``: ``value`` of the next row with the same ``key`` when rows
     are ordered by the ``order`` columns (ascending, NULLs first).  With
     ``reverse`` the order is descending with NULLs last, which makes the
@@ -114,16 +101,13 @@ def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
     partitions.  Inside a partition the lead comes from a window over
     ``(partition, key)``; the last row of a partition takes its successor from
     a table holding the first row of each partition (one row per partition,
-    so broadcasting it is bounded by the partition count).  Inputs of at most
-    ``single_task_rows`` rows (checked first) use the plain window, which is
-    then bounded and cheaper.
+    so broadcasting it is bounded by the partition count).
     """
     sort = _sort_orders(order, reverse)
-    if _at_most(df, single_task_rows):
-        return df.withColumn(name, F.lead(F.col(value)).over(Window.partitionBy(key).orderBy(*sort)))
     ranged = _ranged_by_key(df, key, order, reverse, num_partitions)
     local = Window.partitionBy("__part", "__key").orderBy(*sort)
-    with_local = ranged.withColumn("__local_next", F.lead(F.col(value)).over(local))
+    with_local = (ranged.withColumn("__local_next", F.lead(F.col(value)).over(local))
+                  .withColumn("__last", F.lead(F.lit(1)).over(local).isNull()))
     # The first row of each partition in the sort order.  Keys ascend with
     # NULL first; within a key the order ascends with NULLs first, or with
     # ``reverse`` descends with NULLs last.  min(struct) / max(struct) give
@@ -150,14 +134,13 @@ def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
         F.lead(F.col("__fk")).over(by_part).alias("__next_key"),
         F.lead(F.col("__fv")).over(by_part).alias("__next_value"))
     joined = with_local.join(F.broadcast(successor), "__part", "left")
-    crosses = F.col("__local_next").isNull() & F.col("__next_key").eqNullSafe(F.col("__key"))
+    crosses = F.col("__last") & F.col("__next_key").eqNullSafe(F.col("__key"))
     carried = F.when(crosses, F.col("__next_value")).otherwise(F.col("__local_next"))
     return joined.select(*[F.col(c) for c in df.columns], carried.alias(name))
 
 
 def position_in_order(df: DataFrame, key: Column, order: Sequence[str], name: str,
-                      num_partitions: int | None = None,
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row among the rows of its
     ``key`` ordered by ``order`` (ascending, NULLs first), like ``row_number``.
 
@@ -167,8 +150,6 @@ def position_in_order(df: DataFrame, key: Column, order: Sequence[str], name: st
     row per partition for each key.
     """
     sort = _sort_orders(order, False)
-    if _at_most(df, single_task_rows):
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*sort)))
     ranged = _ranged_by_key(df, key, order, False, num_partitions)
     local = ranged.withColumn("__local_pos", F.row_number().over(
         Window.partitionBy("__part", "__key").orderBy(*sort)))
@@ -196,8 +177,7 @@ def derive_end_date(df: DataFrame, key: str, start: str, tiebreak: Sequence[str]
 
 
 def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
-                  num_partitions: int | None = None,
-                  single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..N in the global order ``order`` (dense, no gaps).
 
     The rows are range-partitioned on the full sort order and sorted within
@@ -205,12 +185,7 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
     of all earlier ranges.  The table of per-range counts has one row per
     partition, so broadcasting it is bounded by the partition count, not by
     the data.  ``order`` should be a total order up to exact repeats.
-    Inputs of at most ``single_task_rows`` rows (checked first) are numbered
-    by a plain global window instead, which is then bounded and cheaper.
     """
-    if _at_most(df, single_task_rows):
-        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return numbered.select(name, *[F.col(c) for c in df.columns])
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = _pinned(df.repartitionByRange(n, *order)

@@ -157,8 +157,8 @@ def star_integrity(star: StarSchema) -> DataFrame:
     pk = keys(star.dim_products, "product_key", "__pk")
     ck = keys(star.dim_customers, "customer_key", "__ck")
     fact = star.fact_sales
-    fact = (fact.withColumn("__pk_s", null_key_salt(F.col("product_key"), FACT_COLUMNS))
-                .withColumn("__ck_s", null_key_salt(F.col("customer_key"), FACT_COLUMNS)))
+    fact = (fact.withColumn("__pk_s", null_key_salt(F.col("product_key")))
+                .withColumn("__ck_s", null_key_salt(F.col("customer_key"))))
     joined = (fact.join(pk, (fact["product_key"] == pk["__pk"]) & (fact["__pk_s"] == pk["__pk_s"]), "left")
                   .join(ck, (fact["customer_key"] == ck["__ck"]) & (fact["__ck_s"] == ck["__ck_s"]), "left"))
     flagged = joined.select(*FACT_COLUMNS,

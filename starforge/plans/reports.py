@@ -137,6 +137,36 @@ def customer_lifetime_summary_from(fact: DataFrame, as_of: str = AS_OF_DEFAULT)
                                    F.datediff(as_of_day, F.col("last_order")).cast("int"))
 
 
+def customer_churn_flags_from(summary: DataFrame, dim_customers: DataFrame,
+                              threshold_days: int = 180) -> DataFrame:
+    """Customers whose last order is more than ``threshold_days`` before the load date."""
+    gone = summary.where(F.col("days_since_last") > threshold_days)
+    return (gone.join(dim_customers.select("customer_key", "customer_id"), "customer_key")
+            .select("customer_key", "customer_id", "last_order", "days_since_last",
+                    F.col("total_sales").alias("lifetime_value")))
+
+
+def category_monthly_yoy_from(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Monthly sales per category beside those of the same month a year before.
+
+    Lines are summed per product and month first; only these sums meet the
+    categories.  The year before is joined by month, so gaps never shift it.
+    """
+    per_product = (fact.where(F.col("order_date").isNotNull())
+                   .groupBy("product_key", _month().alias("month"))
+                   .agg(F.sum("sales_amount").alias("sales")))
+    named = (per_product.join(dim_products.select("product_key", "category"), "product_key", "left")
+             .withColumn("group", fold(F.col("category"))))
+    monthly = named.groupBy("group", "month").agg(_sum("sales").alias("total_sales"), F.min("category").alias("shown"))
+    # A category and its months are few, so the window over them is small.
+    monthly = monthly.withColumn("category", F.min("shown").over(Window.partitionBy("group")))
+    before = monthly.select(F.col("group").alias("of_group"), F.add_months("month", 12).alias("of_month"),
+                            F.col("total_sales").alias("previous_year_sales"))
+    return (monthly.join(before, F.col("group").eqNullSafe(F.col("of_group")) & (F.col("month") == F.col("of_month")), "left")
+            .select("category", "month", "total_sales", "previous_year_sales",
+                    _ratio(F.col("total_sales") - F.col("previous_year_sales"), F.col("previous_year_sales")).alias("growth")))
+
+
 def _quintile(position: Column, n: Column) -> Column:
     """Group 1..5 of a 1-based position when ``n`` rows are cut into five
     consecutive groups whose sizes differ by at most one, larger groups first."""
@@ -449,6 +479,17 @@ def customer_lifetime_summary(spark: SparkSession, source_dir: str,
     return customer_lifetime_summary_from(_star(spark, source_dir, as_of).fact_sales, as_of)
 
 
+def customer_churn_flags(spark: SparkSession, source_dir: str,
+                         as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    star = _star(spark, source_dir, as_of)
+    return customer_churn_flags_from(customer_lifetime_summary_from(star.fact_sales, as_of), star.dim_customers)
+
+
+def category_monthly_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return category_monthly_yoy_from(star.fact_sales, star.dim_products)
+
+
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_rfm_scores_from(customer_lifetime_summary(spark, source_dir))
 

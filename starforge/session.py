@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     current = sc.getCheckpointDir()
     if current is None:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
         current = sc.getCheckpointDir()
     return current

@@ -43,7 +43,7 @@ def test_surrogate_key_is_dense_and_matches_a_global_row_number(spark):
                                      (F.col("id") % 3).alias("b"))
     df = df.unionByName(df.limit(10))  # exact repeats
     order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
-    keyed = surrogate_key(df, order, "sk", num_partitions=7, single_task_rows=0)
+    keyed = surrogate_key(df, order, "sk", num_partitions=7)
     assert sorted(r[0] for r in keyed.select("sk").collect()) == list(range(1, df.count() + 1))
     expected = df.select("a", "b", F.row_number().over(Window.orderBy(*order)).alias("rn"))
     mismatch = (keyed.groupBy("a", "b").agg(F.min("sk").alias("lo"), F.max("sk").alias("hi"))
@@ -88,7 +88,7 @@ def test_next_in_order_matches_window_lead_on_a_dominant_key(spark):
          .otherwise(F.lit("hot")).alias("k"),
         (F.col("id") * 37 % 1009).alias("t"), F.col("id").alias("id"))
     df = df.unionByName(df.where("id < 5"))  # exact repeats
-    got = next_in_order(df, F.col("k"), ["t", "id"], "t", "nxt", num_partitions=9, single_task_rows=0)
+    got = next_in_order(df, F.col("k"), ["t", "id"], "t", "nxt", num_partitions=9)
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first())
     want = df.withColumn("nxt", F.lead("t").over(w))
     key = ["k", "t", "id", "nxt"]
@@ -101,8 +101,7 @@ def test_surrogate_key_on_imbalanced_input(spark):
     big = spark.range(0, 30000, 1, 1).select((F.col("id") % 7).alias("a"), F.col("id").alias("b"))
     small = spark.range(0, 40, 1, 4).select((F.col("id") % 7).alias("a"), (F.col("id") + 30000).alias("b"))
     df = big.unionByName(small)
-    keyed = surrogate_key(df, [F.col("a").asc(), F.col("b").asc()], "sk", num_partitions=11,
-                          single_task_rows=0)
+    keyed = surrogate_key(df, [F.col("a").asc(), F.col("b").asc()], "sk", num_partitions=11)
     rows = keyed.orderBy("sk").collect()
     assert [r["sk"] for r in rows] == list(range(1, df.count() + 1))
     assert [(r["a"], r["b"]) for r in rows] == sorted((r["a"], r["b"]) for r in df.collect())
@@ -133,16 +132,14 @@ def test_basket_pairs_with_large_orders_equals_brute_force(spark):
         assert got == want, threshold
 
 
-def test_small_and_distributed_paths_agree(spark):
+def test_next_value_may_be_null_inside_and_between_partitions(spark):
     from starforge.operators.windows import next_in_order
-    df = spark.range(0, 2000).select((F.col("id") % 9).alias("k"), (F.col("id") * 31 % 977).alias("t"))
-    order = [F.col("k").asc_nulls_first(), F.col("t").asc_nulls_first()]
-    small = surrogate_key(df, order, "sk")
-    big = surrogate_key(df, order, "sk", num_partitions=5, single_task_rows=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
-    a = next_in_order(df, F.col("k"), ["t"], "t", "n")
-    b = next_in_order(df, F.col("k"), ["t"], "t", "n", num_partitions=5, single_task_rows=0)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    df = spark.range(0, 4000).select(
+        (F.col("id") % 3).alias("k"), F.col("id").alias("t"),
+        F.when(F.col("id") % 4 > 0, F.col("id")).alias("v"))
+    got = next_in_order(df, F.col("k"), ["t"], "v", "n", num_partitions=9)
+    want = df.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("t")))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
 def test_previous_and_position_match_windows_on_a_dominant_key(spark):
@@ -154,9 +151,8 @@ def test_previous_and_position_match_windows_on_a_dominant_key(spark):
         F.col("id").alias("id"))
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first())
     want = df.select("k", "t", "id", F.lag("t").over(w).alias("prev"), F.row_number().over(w).alias("pos"))
-    got = next_in_order(df, F.col("k"), ["t", "id"], "t", "prev", num_partitions=9,
-                        single_task_rows=0, reverse=True)
-    got = position_in_order(got, F.col("k"), ["t", "id"], "pos", num_partitions=9, single_task_rows=0)
+    got = next_in_order(df, F.col("k"), ["t", "id"], "t", "prev", num_partitions=9, reverse=True)
+    got = position_in_order(got, F.col("k"), ["t", "id"], "pos", num_partitions=9)
     cols = ["k", "t", "id", "prev", "pos"]
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == \
         sorted(map(tuple, want.select(cols).collect()), key=repr)
