@@ -287,22 +287,17 @@ def shipping_lead_times_from(fact: DataFrame) -> DataFrame:
                  F.count_if(late).alias("late_lines")))
 
 
-def _pairs_within(items: DataFrame) -> DataFrame:
-    """(order, product_a, product_b) with a < b for orders in ``items``."""
-    a = items.select("order", F.col("product").alias("product_a"))
-    b = items.select("order", F.col("product").alias("product_b"))
-    return a.join(b, "order").where(F.col("product_a") < F.col("product_b"))
-
-
-def _chunked_pairs_within(items: DataFrame, chunk_products: int) -> DataFrame:
-    """Like ``_pairs_within``, but each order's products are cut into chunks
-    of about ``chunk_products`` and every pair of chunks is its own join key,
-    so one very large order is spread over many tasks."""
-    sizes = items.groupBy("order").agg(F.count(F.lit(1)).alias("__k"))
-    chunks = F.ceil(F.col("__k") / F.lit(chunk_products)).cast("int")
-    tagged = (items.join(sizes, "order")
-              .withColumn("__c", chunks)
-              .withColumn("__my", (F.abs(F.xxhash64("product")) % F.col("__c")).cast("int"))
+def _pairs_within(items: DataFrame, chunk_products: int) -> DataFrame:
+    """(order, product_a, product_b) with a < b for the products of each order.
+
+    An order's products are cut into chunks of about ``chunk_products``, one
+    for most orders.  Every pair of chunks is its own join key, so a very
+    large order is spread over many tasks.
+    """
+    chunks = items.groupBy("order").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(chunk_products)).cast("int").alias("__c"))
+    tagged = (items.join(chunks, "order")
+              .withColumn("__my", F.pmod(F.xxhash64("product"), F.col("__c")).cast("int"))
               .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__c") - 1))))
     left = tagged.select("order", F.col("__my").alias("__i"), F.col("__other").alias("__j"),
                          F.col("product").alias("product_a"))
@@ -313,24 +308,12 @@ def _chunked_pairs_within(items: DataFrame, chunk_products: int) -> DataFrame:
             .select("order", "product_a", "product_b"))
 
 
-def basket_pairs_from(sales: DataFrame, min_orders: int = 3,
-                      large_order_products: int = 64) -> DataFrame:
+def basket_pairs_from(sales: DataFrame, min_orders: int = 3, chunk_products: int = 64) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     Orders and products compare on folded text; repeated lines count once.
     Products in fewer than ``min_orders`` orders cannot be in a frequent pair
-    and are dropped first.  The count is then exact without enumerating the
-    pairs of large orders (more than ``large_order_products`` products):
-
-    * small orders enumerate their pairs (at most ``large_order_products / 2``
-      pairs per order line), giving candidate pairs and their small-order
-      counts;
-    * each candidate's count in large orders comes from joining its two
-      products with large-order membership, never from a large order's pairs;
-    * a pair seen in no small order needs ``min_orders`` large orders holding
-      both.  Only when there are that many large orders are pairs enumerated
-      inside them, limited to products found in ``min_orders`` large orders
-      and spread over tasks by product chunks.
+    and are dropped before pairs are formed.
     """
     items = (sales.select(fold(F.col("sls_ord_num")).alias("order"),
                           fold(F.col("sls_prd_key")).alias("product"))
@@ -338,35 +321,9 @@ def basket_pairs_from(sales: DataFrame, min_orders: int = 3,
              .distinct())
     frequent = (items.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_orders).select("product"))
-    kept = items.join(frequent, "product", "left_semi")
-    sizes = kept.groupBy("order").agg(F.count(F.lit(1)).alias("__k"))
-    large_orders = sizes.where(F.col("__k") > large_order_products).select("order")
-    small = kept.join(large_orders, "order", "left_anti")
-    large = kept.join(large_orders, "order", "left_semi")
-
-    small_counts = (_pairs_within(small).groupBy("product_a", "product_b")
-                    .agg(F.count(F.lit(1)).alias("__small")))
-    in_large_a = large.select("order", F.col("product").alias("product_a"))
-    in_large_b = large.select("order", F.col("product").alias("product_b"))
-    large_counts = (small_counts.select("product_a", "product_b")
-                    .join(in_large_a, "product_a")
-                    .join(in_large_b, ["order", "product_b"])
-                    .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("__large")))
-    candidates = (small_counts.join(large_counts, ["product_a", "product_b"], "left")
-                  .select("product_a", "product_b",
-                          (F.col("__small") + F.coalesce(F.col("__large"), F.lit(0))).alias("orders")))
-
-    n_large = large_orders.agg(F.count(F.lit(1))).scalar()
-    recurring = (large.groupBy("product").agg(F.count(F.lit(1)).alias("__m"))
-                 .where(F.col("__m") >= min_orders).select("product"))
-    large_only = (_chunked_pairs_within(
-                      large.where(n_large >= min_orders).join(recurring, "product", "left_semi"),
-                      large_order_products)
-                  .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-                  .join(small_counts, ["product_a", "product_b"], "left_anti"))
-    return (candidates.unionByName(large_only)
-            .where(F.col("orders") >= min_orders)
-            .select("product_a", "product_b", F.col("orders").cast("bigint")))
+    return (_pairs_within(items.join(frequent, "product", "left_semi"), chunk_products)
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+            .where(F.col("orders") >= min_orders))
 
 
 def product_line_mix_from(enriched: DataFrame) -> DataFrame:

@@ -108,8 +108,8 @@ def test_surrogate_key_on_imbalanced_input(spark):
 
 
 def test_basket_pairs_with_large_orders_equals_brute_force(spark):
-    """Orders far above the large-order threshold give the same pair counts as
-    enumerating every pair."""
+    """Orders cut into several chunks give the same pair counts as enumerating
+    every pair."""
     from starforge.plans.reports import basket_pairs_from
     # Made-up order lines: many small orders plus three and then four huge ones.
     rows = []
@@ -127,9 +127,9 @@ def test_basket_pairs_with_large_orders_equals_brute_force(spark):
              .groupBy(F.col("x.p").alias("product_a"), F.col("y.p").alias("product_b"))
              .count().where("count >= 3"))
     want = sorted(map(tuple, brute.collect()))
-    for threshold in (3, 8, 100):
-        got = sorted(map(tuple, basket_pairs_from(sales, large_order_products=threshold).collect()))
-        assert got == want, threshold
+    for chunk in (3, 8, 100):
+        got = sorted(map(tuple, basket_pairs_from(sales, chunk_products=chunk).collect()))
+        assert got == want, chunk
 
 
 def test_next_value_may_be_null_inside_and_between_partitions(spark):

@@ -35,3 +35,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
 def test_latest_record_is_combined_before_the_shuffle(spark, sf_small):
     plan = _plan(silver.silver_customers(spark, sf_small))
     assert "partial_min" in plan
+
+
+def test_fact_reports_read_only_their_columns(spark, sf_small):
+    plan = _plan(reports.yearly_sales_growth(spark, sf_small))
+    sales = next(line for line in plan.splitlines() if "crm_sales_details" in line)
+    for unused in ("sls_ord_num", "sls_ship_dt", "sls_due_dt"):
+        assert unused not in sales
