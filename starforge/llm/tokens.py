@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 
@@ -14,7 +15,7 @@ LOWER_WORDS = "word_bpe_49k.json"
 #: Texts are cut before a space that a letter or digit follows.  Both
 #: vocabularies start a new word there, so the ids of the pieces in a row are
 #: the ids of the text.
-CUT = re.compile(r" (?=[^\W_])")
+CUT = re.compile(r"(?= [^\W_])")
 
 
 class WordTokenizer:
@@ -37,30 +38,33 @@ class WordTokenizer:
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces, many in one call, and tell their ids apart by
         where each token starts."""
-        new = [piece for piece in pieces if piece not in self.known]
-        rows = [[piece] for piece in new if not CUT.match(piece)]
-        inner = [piece for piece in new if CUT.match(piece)]
+        inner, rows = [], []
+        for piece in pieces:
+            if piece not in self.known:
+                if CUT.match(piece):
+                    inner.append(piece)
+                else:
+                    rows.append([piece])
         rows += [inner[i:i + 500] for i in range(0, len(inner), 500)]
         for start in range(0, len(rows), 200):
             some = rows[start:start + 200]
             for row, found in zip(some, self.tokenizer.encode_batch(
                     ["".join(row) for row in some], add_special_tokens=False)):
-                ids = np.array(found.ids, "<u2")
-                token_at = np.fromiter((at for at, _ in found.offsets), np.int64, len(ids))
-                ends = np.searchsorted(token_at, np.cumsum([len(piece) for piece in row]))
+                ids = np.array(found.ids, "<u2").tobytes()
                 last = 0
-                for piece, end in zip(row, [*ends[:-1].tolist(), len(ids)]):
-                    self.known[piece] = ids[last:end].tobytes()
-                    last = end
+                if len(row) > 1:
+                    token_at = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(ids) // 2)
+                    ends = 2 * np.searchsorted(token_at, np.cumsum([*map(len, row[:-1])]))
+                    for piece, end in zip(row, ends.tolist()):
+                        self.known[piece] = ids[last:end]
+                        last = end
+                self.known[row[-1]] = ids[last:]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 16-bit integers."""
         if len(self.known) > self.remembered:
             self.known.clear()
-        cut = []
-        for text in texts:
-            first, *rest = CUT.split(text or "")
-            cut.append([first, *[" " + piece for piece in rest]])
+        cut = [CUT.split(text or "") for text in texts]
         self._learn(set().union(*cut))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
