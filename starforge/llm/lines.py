@@ -2,12 +2,14 @@
 
 Documents that share rare lines are aligned: of the lines that both have once,
 patience diff keeps the longest run in the same order, and every block that
-grows around these lines is deleted from the later document.
+grows around these lines is deleted from the later document.  A line ends at a
+line feed or at the end of a sentence, so passages inside paragraphs count too.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 
 from .tables import WORD, read_table, written
 
+#: Between lines; each keeps the line feed or space that ends it.
+LINE_END = r"(?<=\n)|(?<=[.!?] )"
+
 
 def patience(pairs: list[tuple[int, int]]) -> list[int]:
     """Indices of the longest run of ``pairs`` (sorted by first) rising in both."""
@@ -34,28 +39,40 @@ def patience(pairs: list[tuple[int, int]]) -> list[int]:
     return run[::-1]
 
 
-def common_blocks(later: list[int], earlier: list[int]) -> list[int]:
-    """Positions in ``later`` of the lines that patience diff aligns with ``earlier``.
+def common_blocks(later: list[int], earlier: list[int], anchors: list[bool]) -> list[int]:
+    """Positions in ``later`` of the lines that it shares with ``earlier``.
 
     Lines are given by their hashes.  Those that both documents have once are
-    anchors; around each, equal neighbours join the block.
+    aligned by patience diff; around each, equal neighbours join the block.
+    Lines marked in ``anchors`` that this leaves out start blocks of their own:
+    passages that moved, or that a document has more than once.
     """
-    def once(lines):
-        places: dict[int, int] = {}
-        for at, line in enumerate(lines):
-            places[line] = -1 if line in places else at
-        return places
-
-    theirs = once(earlier)
-    pairs = [(at, theirs[line]) for line, at in once(later).items() if at >= 0 and theirs.get(line, -1) >= 0]
-    aligned = set()
-    for i in patience(pairs):
+    places: dict[int, int] = {}
+    twice = set()
+    for at, line in enumerate(earlier):
+        if places.setdefault(line, at) != at:
+            twice.add(line)
+    shared = [(at, line) for at, line in enumerate(later) if line in places]
+    counts = Counter(line for _, line in shared)
+    pairs = [(at, places[line]) for at, line in shared if counts[line] == 1 and line not in twice]
+    aligned: set[int] = set()
+
+    def grow(at: int, place: int) -> None:
+        if at in aligned:
+            return
+        aligned.add(at)
         for step in (-1, 1):
-            a, b = pairs[i]
+            a, b = at + step, place + step
             while (0 <= a < len(later) and 0 <= b < len(earlier) and later[a] == earlier[b]
-                   and (a not in aligned or (a, b) == pairs[i])):
+                   and a not in aligned):
                 aligned.add(a)
                 a, b = a + step, b + step
+
+    for i in patience(pairs):
+        grow(*pairs[i])
+    for at, line in shared:
+        if anchors[at]:
+            grow(at, places[line])
     return sorted(aligned)
 
 
@@ -78,42 +95,46 @@ def long_blocks(aligned: np.ndarray, words: np.ndarray, least: int) -> list[int]
 
 
 def repeated_blocks(docs: DataFrame, anchor_words: int = 5, least_words: int = 20) -> DataFrame:
-    """Per document that repeats earlier ones: doc_id and ``repeated``, its line numbers from 0.
+    """Per document that repeats earlier ones: doc_id, ``text_hash`` and ``repeated``, a flag for each line.
 
     A line of ``anchor_words`` words or more is rare enough not to recur by
     chance.  Each such line leads to the earliest document (by doc_id) that has
     it, which finds every repeated line without pairing all documents that
     share it.  Aligned blocks count from ``least_words`` words on.
     """
-    split = F.split(F.col("text"), "\n")
+    split = F.split(F.col("text"), LINE_END)
     lines = written(docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.transform(split, lambda line: F.xxhash64(F.trim(line))).alias("lines"),
+        "doc_id", F.xxhash64("text").alias("text_hash"),
+        F.transform(split, lambda line: F.xxhash64(F.trim(line, F.lit(" \r\n")))).alias("lines"),
         F.transform(split, lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"))
-        .groupBy("doc_id").agg(F.min(F.struct("lines", "words")).alias("first")).select("doc_id", "first.*"), "lines")
+        .groupBy("doc_id").agg(F.min(F.struct("text_hash", "lines", "words")).alias("first")).select("doc_id", "first.*"), "lines")
     anchors = lines.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("at")).where(
         F.col("at.words") >= anchor_words).select("doc_id", F.col("at.lines").alias("line"))
     first = written(anchors.groupBy("line").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
                     .where("earliest < latest").select("line", "earliest"), "first-lines")
     pairs = written(anchors.join(first, "line").where("earliest < doc_id").select("doc_id", "earliest").distinct(),
                     "line-pairs")
-    both = (pairs.join(lines.select("doc_id", "lines"), "doc_id")
+    both = (pairs.join(lines.select("doc_id", "lines", "words"), "doc_id")
             .join(lines.select(F.col("doc_id").alias("earliest"), F.col("lines").alias("earlier_lines")), "earliest"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "aligned": [
-                common_blocks(list(a), list(b)) for a, b in zip(batch["lines"], batch["earlier_lines"])]})
+                common_blocks(a.tolist(), b.tolist(), (w >= anchor_words).tolist())
+                for a, b, w in zip(batch["lines"], batch["earlier_lines"], batch["words"])]})
 
-    aligned = (both.select("doc_id", "lines", "earlier_lines").mapInPandas(align, "doc_id long, aligned array<int>")
+    aligned = (both.select("doc_id", "lines", "earlier_lines", "words").mapInPandas(align, "doc_id long, aligned array<int>")
                .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("aligned"))).alias("aligned")))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<boolean>")
     def blocks(places: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([long_blocks(np.asarray(a, int), np.asarray(w, int), least_words)
-                          for a, w in zip(places, words)])
+        flags = [np.zeros(len(w), bool) for w in words]
+        for flag, a, w in zip(flags, places, words):
+            flag[long_blocks(np.asarray(a, int), np.asarray(w, int), least_words)] = True
+        return pd.Series(flags)
 
-    return (aligned.join(lines.select("doc_id", "words"), "doc_id")
-            .select("doc_id", blocks("aligned", "words").alias("repeated")).where("size(repeated) > 0"))
+    return (aligned.join(lines.select("doc_id", "text_hash", "words"), "doc_id")
+            .select("doc_id", "text_hash", blocks("aligned", "words").alias("repeated")).where("array_contains(repeated, true)"))
 
 
 def remove_repeated_lines(docs: DataFrame, anchor_words: int = 5, least_words: int = 20) -> DataFrame:
@@ -125,13 +146,13 @@ def remove_repeated_lines(docs: DataFrame, anchor_words: int = 5, least_words: i
     cut from the first of their texts alone.  An empty table stays empty.
     """
     found = written(repeated_blocks(docs, anchor_words, least_words), "repeated-lines").select(
-        F.col("doc_id").alias("cut_doc"), F.col("repeated").alias("cut_lines"))
-    lines = F.split(F.col("text"), "\n")
-    left = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("cut_lines", at)), "\n")
-    return (docs.join(found, F.col("doc_id") == F.col("cut_doc"), "left")
+        F.col("doc_id").alias("cut_doc"), F.col("text_hash").alias("cut_text"), F.col("repeated").alias("cut_lines"))
+    lines = F.split(F.col("text"), LINE_END)
+    left = F.array_join(F.filter(lines, lambda line, at: ~F.get("cut_lines", at)), "")
+    return (docs.join(found, (F.col("doc_id") == F.col("cut_doc")) & (F.xxhash64("text") == F.col("cut_text")), "left")
             .withColumn("text", F.when(F.col("cut_doc").isNull(), F.col("text")).otherwise(left))
-            .withColumn("removed_lines", F.coalesce(F.size("cut_lines"), F.lit(0)))
-            .drop("cut_doc", "cut_lines"))
+            .withColumn("removed_lines", F.coalesce(F.size(F.filter("cut_lines", lambda cut: cut)), F.lit(0)))
+            .drop("cut_doc", "cut_text", "cut_lines"))
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,8 +121,20 @@ def test_line_dedup_cuts_the_later_passage_only(spark):
     texts = [f"{own[0]}\n{passage}\n{own[1]}", f"{own[2]}\n{passage}\n{own[3]}", own[4], None, "", passage, "hi\nhi", "hi"]
     found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, texts)).collect()}
     assert found == dict(enumerate([texts[0], f"{own[2]}\n{own[3]}", own[4], None, "", "", "hi\nhi", "hi"]))
-    assert common_blocks([1, 2, 3, 9, 4], [7, 1, 2, 3, 4]) == [0, 1, 2, 4]
-    assert common_blocks([1, 2], [2, 1]) in ([0], [1])
+    assert common_blocks([1, 2, 3, 9, 4], [7, 1, 2, 3, 4], [False] * 5) == [0, 1, 2, 4]
+    assert common_blocks([1, 2], [2, 1], [False] * 2) in ([0], [1])
+    assert common_blocks([1, 2, 5, 5], [2, 1, 5, 5], [True] * 4) == [0, 1, 2, 3]
+
+
+def test_line_dedup_finds_moved_repeated_and_inner_passages(spark):
+    own = [" ".join(words(i, 30)) + "." for i in range(8)]
+    first, second = " ".join(words(50, 60)) + ".", " ".join(words(51, 60)) + "."
+    texts = [f"{own[0]} {first} {own[1]}\n{second}\n{second}", f"{own[2]}\n{second} {own[3]}\n{first}", f"{first}\n{own[4]}"]
+    docs = documents(spark, texts).union(documents(spark, [own[5]]).withColumn("doc_id", F.lit(2)))
+    found = sorted((r["doc_id"], r["text"]) for r in remove_repeated_lines(docs).collect())
+    # Of the two texts with the id 2, one is compared with others and the other stays.
+    assert found[:2] == [(0, texts[0]), (1, f"{own[2]}\n{own[3]}\n")]
+    assert (2, own[5]) in found and {text for at, text in found if at == 2} <= {own[5], own[4], texts[2]}
 
 
 def test_fingerprints_of_edited_texts(spark):
