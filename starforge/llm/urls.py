@@ -85,14 +85,14 @@ def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     parted = (hosts.select(F.explode(F.split("host", r"\.")).alias("name")).where("name like '%-%'")
               .select(F.explode(F.split("name", "-")).alias("word")).where(F.length("word").between(2, LONGEST_WORD))
               .select("word", F.lit(1).cast("long").alias("n")))
-    known = counts.union(parted)
+    known = written(counts.union(parted).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = max(known.agg(F.sum("n")).first()[0] or 1, 2)
     length = F.length("name")
     inside = (names.select("name").distinct()
               .select("name", F.explode(F.sequence(F.lit(1), length)).alias("start"))
               .select("name", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), length - F.col("start") + 1))).alias("size"))
               .select("name", F.expr("substring(name, start, size)").alias("word")).distinct())
-    needed = known.join(inside.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.sum("n").alias("n"))
+    needed = known.join(inside.select("word").distinct(), "word", "left_semi")
     found = (inside.join(needed, "word", "left").groupBy("name")
              .agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known")))
 
