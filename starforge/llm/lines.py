@@ -102,12 +102,14 @@ def repeated_blocks(docs: DataFrame, anchor_words: int = 5, least_words: int = 2
     it, which finds every repeated line without pairing all documents that
     share it.  Aligned blocks count from ``least_words`` words on.
     """
-    split = F.split(F.col("text"), LINE_END)
-    lines = written(docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"),
-        F.transform(split, lambda line: F.xxhash64(F.trim(line, F.lit(" \r\n")))).alias("lines"),
-        F.transform(split, lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"))
-        .groupBy("doc_id").agg(F.min(F.struct("text_hash", "lines", "words")).alias("first")).select("doc_id", "first.*"), "lines")
+    # One pass over each text gives its lines' hashes and lengths.
+    marks = F.transform(F.split("text", LINE_END), lambda line: F.struct(
+        F.xxhash64(F.trim(line, F.lit(" \r\n"))).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("n")))
+    lines = written(docs.where("doc_id is not null and text is not null")
+                    .select("doc_id", F.xxhash64("text").alias("text_hash"), marks.alias("marks"))
+                    .groupBy("doc_id").agg(F.min(F.struct("text_hash", "marks")).alias("first"))
+                    .select("doc_id", "first.text_hash", F.col("first.marks.line").alias("lines"),
+                            F.col("first.marks.n").alias("words")), "lines")
     anchors = lines.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("at")).where(
         F.col("at.words") >= anchor_words).select("doc_id", F.col("at.lines").alias("line"))
     first = written(anchors.groupBy("line").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
