@@ -32,7 +32,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents left empty by it go."""
     cut = remove_repeated_lines(docs)
-    return cut.where("removed_lines = 0 or trim(text) != ''").select(
+    return cut.where((F.col("removed_lines") == 0) | (F.trim("text", F.lit(" \t\r\n")) != "")).select(
         *[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
 
 
