@@ -70,11 +70,12 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame,
-                     dim_customers: DataFrame) -> DataFrame:
+                     dim_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per cleaned order line with the two surrogate keys.
 
     A line gets the current product version whatever its date; orphans keep
-    a NULL key and several matches multiply the line.
+    a NULL key and several matches multiply the line.  Columns of ``sales``
+    named in ``keep`` follow the fact's own.
     """
     keyed = lookup_keys(sales, [
         (dim_products, "sls_prd_key", "product_number", "product_key"),
@@ -83,7 +84,7 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame,
         F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("ship_date"),
         F.col("sls_due_dt").alias("due_date"), F.col("sls_price").alias("price"),
-        F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"))
+        F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"), *keep)
 
 
 @dataclass

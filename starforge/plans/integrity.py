@@ -16,8 +16,8 @@ from starforge import AS_OF_DEFAULT
 from starforge.functions.text import fold
 from starforge.operators import current_rows, missing_keys
 from starforge.operators.checks import unpivot_columns
-from starforge.plans.gold import GOLD_CTES, build_dim_products
-from starforge.plans.silver import silver_frames
+from starforge.plans.gold import GOLD_CTES, build_dim_products, star_from_sources
+from starforge.plans.silver import sales_clean_columns, silver_frames
 from starforge.schemas import BRONZE, columns
 from starforge.sources.tables import read_source
 
@@ -131,6 +131,31 @@ def profile_code_domains_from(silver: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def reconcile_layers_from(crm_sales_details: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lines and money per order year in the extract, after cleaning and in the fact.
+
+    ``repair_effect`` is what repaired amounts changed, ``join_effect`` what
+    lines with several dimension matches added.  Cleaning keeps one row per
+    line, so one scan gives the first two layers.
+    """
+    def total(column: str):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+    lines = (crm_sales_details.select(F.col("sls_sales").alias("sent"), *sales_clean_columns())
+             .groupBy(F.year("sls_order_dt").alias("order_year"))
+             .agg(F.count(F.lit(1)).alias("source_lines"), total("sent").alias("source_sales"),
+                  total("sls_sales").alias("silver_sales")))
+    facts = (fact.groupBy(F.year("order_date").alias("__year"))
+             .agg(F.count(F.lit(1)).alias("fact_rows"), total("sales_amount").alias("fact_sales")))
+    return (lines.join(facts, F.col("order_year").eqNullSafe(F.col("__year")), "left").drop("__year")
+            .withColumn("repair_effect", F.col("silver_sales") - F.col("source_sales"))
+            .withColumn("join_effect", F.col("fact_sales") - F.col("silver_sales")))
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reconcile_layers_from(read_source(spark, source_dir, "crm_sales_details"),
+                                 star_from_sources(spark, source_dir, as_of).fact_sales)
+
+
 def unmatched_sales_keys(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     s = silver_frames(spark, source_dir, as_of, ["crm_prd_info", "crm_cust_info"])
     return unmatched_sales_keys_from(read_source(spark, source_dir, "crm_sales_details"),
@@ -220,3 +245,21 @@ UNION ALL SELECT 'crm_prd_info', 'prd_line', prd_line, count(*) FROM silver_prod
 UNION ALL SELECT 'erp_cust_az12', 'gen', gen, count(*) FROM silver_demographics GROUP BY 3
 UNION ALL SELECT 'erp_loc_a101', 'cntry', cntry, count(*) FROM silver_locations GROUP BY 3
 """
+
+RECONCILE_LAYERS_SQL = f"""WITH {GOLD_CTES},
+layers AS (
+  SELECT 'raw' AS layer, year(r.d) AS order_year, CAST(r.sls_sales AS BIGINT) AS sales
+  FROM (SELECT sls_sales, CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
+               THEN TRY_CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS d
+        FROM crm_sales_details) r
+  UNION ALL SELECT 'silver', year(sls_order_dt), sls_sales FROM silver_sales
+  UNION ALL SELECT 'gold', year(order_date), sales_amount FROM fact_sales)
+SELECT CAST(order_year AS INT) AS order_year,
+       count(*) FILTER (WHERE layer = 'raw') AS source_lines,
+       CAST(coalesce(sum(sales) FILTER (WHERE layer = 'raw'), 0) AS BIGINT) AS source_sales,
+       CAST(coalesce(sum(sales) FILTER (WHERE layer = 'silver'), 0) AS BIGINT) AS silver_sales,
+       count(*) FILTER (WHERE layer = 'gold') AS fact_rows,
+       CAST(coalesce(sum(sales) FILTER (WHERE layer = 'gold'), 0) AS BIGINT) AS fact_sales,
+       silver_sales - source_sales AS repair_effect, fact_sales - silver_sales AS join_effect
+FROM layers GROUP BY 1
+"""

@@ -167,6 +167,36 @@ def category_monthly_yoy_from(fact: DataFrame, dim_products: DataFrame) -> DataF
                     _ratio(F.col("total_sales") - F.col("previous_year_sales"), F.col("previous_year_sales")).alias("growth")))
 
 
+def monthly_gross_profit_from(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly sales less the cost of each line's product version.
+
+    A line's version is the latest one of its product that started on or
+    before the order date.  Lines are summed per product and day before they
+    meet the versions, so a bestseller costs no more than any other product.
+    """
+    counted = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    daily = (sales.where(F.col("sls_order_dt").isNotNull())
+             .groupBy(fold(F.col("sls_prd_key")).alias("product"), F.col("sls_order_dt").alias("day"))
+             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(counted).alias("counted_lines"),
+                  F.sum(F.when(counted, F.col("sls_sales"))).alias("sales"),
+                  F.sum(F.when(counted, F.col("sls_quantity"))).alias("units")))
+    # One row per product and start day: at most as many as there are days.
+    versions = (products.where(F.col("prd_start_dt").isNotNull())
+                .groupBy(fold(F.col("prd_key")).alias("of_product"), F.col("prd_start_dt").alias("start"))
+                .agg(F.max(F.struct("prd_id", "prd_cost"))["prd_cost"].alias("cost"))
+                .withColumn("next_start", F.lead("start").over(Window.partitionBy("of_product").orderBy("start"))))
+    valid = ((F.col("product") == F.col("of_product")) & (F.col("day") >= F.col("start"))
+             & (F.col("next_start").isNull() | (F.col("day") < F.col("next_start"))))
+    costed = F.col("of_product").isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(costed, value)), F.lit(0)).cast("bigint")
+    return (daily.join(versions, valid, "left").groupBy(_month("day").alias("month"))
+            .agg(_sum("lines").alias("line_count"), total(F.col("counted_lines")).alias("costed_lines"),
+                 total(F.col("sales")).alias("costed_sales"), total(F.col("units") * F.col("cost")).alias("cost_of_goods"))
+            .withColumn("gross_profit", F.col("costed_sales") - F.col("cost_of_goods")))
+
+
 def _quintile(position: Column, n: Column) -> Column:
     """Group 1..5 of a 1-based position when ``n`` rows are cut into five
     consecutive groups whose sizes differ by at most one, larger groups first."""
@@ -447,6 +477,11 @@ def category_monthly_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_monthly_yoy_from(star.fact_sales, star.dim_products)
 
 
+def monthly_gross_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = silver_frames(spark, source_dir, names=["crm_sales_details", "crm_prd_info"])
+    return monthly_gross_profit_from(silver["crm_sales_details"], silver["crm_prd_info"])
+
+
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_rfm_scores_from(customer_lifetime_summary(spark, source_dir))
 
@@ -678,3 +713,21 @@ SELECT product_key, product_number, total_sales, total_quantity,
        CASE WHEN total_sales != 0 THEN (total_sales - CAST(total_quantity * cost AS BIGINT)) / total_sales::DOUBLE END AS margin_rate
 FROM p
 """
+
+MONTHLY_GROSS_PROFIT_SQL = f"""WITH {GOLD_CTES},
+lines AS (SELECT row_number() OVER () AS line, * FROM silver_sales WHERE sls_order_dt IS NOT NULL),
+versions AS (
+  SELECT l.line, p.prd_cost, row_number() OVER (
+      PARTITION BY l.line ORDER BY p.prd_start_dt DESC, p.prd_id DESC NULLS LAST, p.prd_cost DESC) AS nth
+  FROM lines l JOIN silver_products p
+    ON upper(rtrim(l.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' ')) AND p.prd_start_dt <= l.sls_order_dt),
+costs AS (
+  SELECT l.*, v.prd_cost, v.line IS NOT NULL AND sls_sales IS NOT NULL AND sls_quantity IS NOT NULL AS costed
+  FROM lines l LEFT JOIN versions v ON l.line = v.line AND v.nth = 1)
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, count(*) AS line_count,
+       count(*) FILTER (WHERE costed) AS costed_lines,
+       CAST(coalesce(sum(sls_sales) FILTER (WHERE costed), 0) AS BIGINT) AS costed_sales,
+       CAST(coalesce(sum(CAST(sls_quantity AS BIGINT) * prd_cost) FILTER (WHERE costed), 0) AS BIGINT) AS cost_of_goods,
+       costed_sales - cost_of_goods AS gross_profit
+FROM costs GROUP BY 1
+"""

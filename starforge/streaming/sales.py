@@ -6,7 +6,7 @@
   Stores given to the table-writing streams should keep only a few of their
   own versions (``TableStore(keep_own_versions=2)``), since every micro-batch
   writes a new version.
-* ``daily_sales_stream``: running totals per order date.  The aggregate
+* ``daily_sales_stream``: running totals per order date, with late lines.  The aggregate
   state holds one row per calendar day (bounded by the calendar, not by the
   data), so lines dated long before their neighbours still count; there is no
   watermark to drop them.  Each micro-batch rewrites the small totals table
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,9 +32,11 @@ from starforge.plans.silver import SILVER_SALES_SQL, clean_customers, clean_sale
 from starforge.schemas import BRONZE, struct
 from starforge.sources.landing import classify_lines, rejected_lines, valid_lines
 from starforge.session import work_dir
+from starforge.sources.tables import table_path
 from starforge.sources.warehouse import TableStore
 
 LANDING_SCHEMA = "file_name string, line_no bigint, line string"
+ARRIVALS_SCHEMA = "ord_num string, received_at timestamp_ntz"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, ddl: str | None = None,
@@ -74,20 +76,38 @@ def silver_sales_stream(raw: DataFrame, out_path: str, checkpoint: str,
     return _start(writer, available_now)
 
 
-def daily_totals(cleaned: DataFrame) -> DataFrame:
-    return (cleaned.groupBy(F.col("sls_order_dt").alias("order_date"))
+def daily_totals(cleaned: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Totals per order date, and how many of the lines are late.
+
+    Extracts arrive the night after the order date; a line is late when its
+    order was first received on a later day than that.  ``arrivals`` has one
+    or more receipts per order, so it is reduced to the earliest one first.
+    """
+    received = (arrivals.where(F.col("received_at").isNotNull())
+                .groupBy(_order("ord_num").alias("__order"))
+                .agg(F.to_date(F.min("received_at")).alias("__received")))
+    lines = cleaned.withColumn("__of_order", _order("sls_ord_num"))
+    late = F.col("__received") > F.date_add("sls_order_dt", 1)
+    return (lines.join(received, F.col("__of_order") == F.col("__order"), "left")
+            .groupBy(F.col("sls_order_dt").alias("order_date"))
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.sum("sls_sales").cast("bigint").alias("total_sales"),
-                 F.sum("sls_quantity").cast("bigint").alias("total_quantity")))
+                 F.sum("sls_quantity").cast("bigint").alias("total_quantity"),
+                 F.count_if(late).alias("late_lines")))
+
+
+def _order(column: str) -> Column:
+    """An order number without padding and case."""
+    return F.upper(F.trim(column))
 
 
-def daily_sales_stream(raw: DataFrame, store: TableStore, checkpoint: str,
+def daily_sales_stream(raw: DataFrame, arrivals: DataFrame, store: TableStore, checkpoint: str,
                        table=("gold", "daily_sales"), as_of: str = AS_OF_DEFAULT,
                        available_now: bool = True) -> StreamingQuery:
     """Keep a daily totals table up to date as order lines arrive."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write(batch, *table)
-    writer = (daily_totals(clean_sales(raw, as_of)).writeStream.outputMode("complete")
+    writer = (daily_totals(clean_sales(raw, as_of), arrivals).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     return _start(writer, available_now)
 
@@ -147,7 +167,8 @@ def stream_silver_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF
 def stream_daily_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     base = _folder(spark, "stream-daily-sales")
     store = TableStore(spark, os.path.join(base, "warehouse"), keep_own_versions=2)
-    _run(daily_sales_stream(table_stream(spark, source_dir, "crm_sales_details"), store,
+    arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(table_path(source_dir, "sales_arrivals"))
+    _run(daily_sales_stream(table_stream(spark, source_dir, "crm_sales_details"), arrivals, store,
                             os.path.join(base, "checkpoint"), as_of=as_of))
     return store.table("gold", "daily_sales")
 
@@ -170,8 +191,10 @@ def stream_landing_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the final daily totals.
-DAILY_SALES_SQL = f"""WITH s AS ({SILVER_SALES_SQL})
+DAILY_SALES_SQL = f"""WITH s AS ({SILVER_SALES_SQL}),
+a AS (SELECT upper(trim(ord_num, ' ')) AS ord, CAST(min(received_at) AS DATE) AS received FROM sales_arrivals GROUP BY 1)
 SELECT sls_order_dt AS order_date, count(*) AS line_count,
-       CAST(sum(sls_sales) AS BIGINT) AS total_sales, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
-FROM s GROUP BY 1
+       CAST(sum(sls_sales) AS BIGINT) AS total_sales, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity,
+       count(*) FILTER (WHERE received - sls_order_dt > 1) AS late_lines
+FROM s LEFT JOIN a ON upper(trim(sls_ord_num, ' ')) = ord GROUP BY 1
 """

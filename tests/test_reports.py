@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from starforge.plans.reports import category_monthly_yoy_from, customer_churn_flags_from, customer_lifetime_summary_from
+from starforge.plans.integrity import reconcile_layers_from
+from starforge.plans.reports import (category_monthly_yoy_from, customer_churn_flags_from, customer_lifetime_summary_from,
+                                     monthly_gross_profit_from)
+from starforge.schemas import BRONZE
 
 FACT = ("order_number string, product_key long, customer_key long, order_date date, quantity int, "
         "sales_amount int")
@@ -29,3 +32,26 @@ def test_category_sales_against_the_year_before(spark):
         ("Bikes ", dt.date(2023, 5, 1), 10, None, None), ("Bikes ", dt.date(2024, 5, 1), 15, 10, 0.5),
         ("Bikes ", dt.date(2024, 6, 1), 4, None, None), (None, dt.date(2024, 5, 1), None, None, None),
         (None, dt.date(2025, 5, 1), 3, None, None)}
+
+
+def test_gross_profit_uses_the_version_of_the_day(spark):
+    sales = spark.createDataFrame([
+        ("p1 ", dt.date(2024, 5, 1), 100, 2), ("P1", dt.date(2024, 5, 20), 100, 2), ("P1", dt.date(2024, 5, 20), 100, 2),
+        ("P1", dt.date(2024, 4, 1), 50, 1),       # before the first version
+        ("P1", dt.date(2024, 5, 2), None, 1), ("P9", dt.date(2024, 5, 2), 7, 1), ("P1", None, 9, 9)],
+        "sls_prd_key string, sls_order_dt date, sls_sales int, sls_quantity int")
+    products = spark.createDataFrame([
+        (1, "P1", 10, dt.date(2024, 5, 1)), (None, "P1", 99, dt.date(2024, 5, 1)), (2, "p1", 20, dt.date(2024, 5, 20))],
+        "prd_id long, prd_key string, prd_cost int, prd_start_dt date")
+    got = monthly_gross_profit_from(sales, products).collect()
+    assert {tuple(r) for r in got} == {(dt.date(2024, 4, 1), 1, 0, 0, 0, 0), (dt.date(2024, 5, 1), 5, 3, 300, 100, 200)}
+
+
+def test_layers_reconcile_by_year(spark):
+    raw = spark.createDataFrame([
+        ("A", "P", 1, 20240501, 20240502, 20240503, None, 2, 5), ("B", "P", 1, 20240501, 20240502, 20240503, 10, 1, 10),
+        ("C", "P", 1, 0, 0, 0, 4, 1, 4)], BRONZE["crm_sales_details"])
+    fact = spark.createDataFrame([(dt.date(2024, 5, 1), 10), (dt.date(2024, 5, 1), 10), (dt.date(2024, 5, 1), 10), (None, 4)],
+                                 "order_date date, sales_amount int")
+    got = {tuple(r) for r in reconcile_layers_from(raw, fact).collect()}
+    assert got == {(2024, 2, 10, 20, 3, 30, 10, 10), (None, 1, 4, 4, 1, 4, 0, 0)}
