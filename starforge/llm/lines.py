@@ -8,6 +8,7 @@ line feed or at the end of a sentence, so passages inside paragraphs count too.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -16,13 +17,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from .tables import WORD, read_table, written
+from .tables import read_table, written
 
 #: Between lines; each keeps the line feed or space that ends it.
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
 
 
+def cut_lines(text: bytes) -> list[bytes]:
+    """The lines of a UTF-8 text, cut where LINE_END matches."""
+    if b"\0" in text:
+        return re.split(LINE_END.encode(), text)
+    for end in (b"\n", b". ", b"! ", b"? "):
+        text = text.replace(end, end + b"\0")
+    return text.split(b"\0")
+
+
 def patience(pairs: list[tuple[int, int]]) -> list[int]:
     """Indices of the longest run of ``pairs`` (sorted by first) rising in both."""
     tops: list[int] = []
@@ -102,14 +113,20 @@ def repeated_blocks(docs: DataFrame, anchor_words: int = 5, least_words: int = 2
     it, which finds every repeated line without pairing all documents that
     share it.  Aligned blocks count from ``least_words`` words on.
     """
-    # One pass over each text gives its lines' hashes and lengths.
-    marks = F.transform(F.split("text", LINE_END), lambda line: F.struct(
-        F.xxhash64(F.trim(line, F.lit(" \r\n"))).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("n")))
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cut = [cut_lines(text) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "lines": [
+                np.array([xxh3_64_intdigest(line.strip(b" \r\n")) for line in lines], np.uint64).view(np.int64)
+                for lines in cut], "words": [[len(line.split()) for line in lines] for lines in cut]})
+
+    marks = F.struct("lines", "words")
     lines = written(docs.where("doc_id is not null and text is not null")
-                    .select("doc_id", F.xxhash64("text").alias("text_hash"), marks.alias("marks"))
+                    .select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+                    .mapInPandas(mark, "doc_id long, text_hash long, lines array<long>, words array<int>")
+                    .select("doc_id", "text_hash", marks.alias("marks"))
                     .groupBy("doc_id").agg(F.min(F.struct("text_hash", "marks")).alias("first"))
-                    .select("doc_id", "first.text_hash", F.col("first.marks.line").alias("lines"),
-                            F.col("first.marks.n").alias("words")), "lines")
+                    .select("doc_id", "first.text_hash", "first.marks.lines", "first.marks.words"), "lines")
     anchors = lines.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("at")).where(
         F.col("at.words") >= anchor_words).select("doc_id", F.col("at.lines").alias("line"))
     first = written(anchors.groupBy("line").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm.fingerprints import fingerprint_with_edits, shown, within_radius
-from starforge.llm.lines import common_blocks, remove_repeated_lines
+from starforge.llm.lines import LINE_END, common_blocks, cut_lines, remove_repeated_lines
 from starforge.llm.mixing import mix_sources, mixed_documents
 from starforge.llm.neardup import near_duplicates
 from starforge.llm.quality import count_rules, judge_quality
@@ -126,6 +126,13 @@ def test_line_dedup_cuts_the_later_passage_only(spark):
     assert common_blocks([1, 2, 5, 5], [2, 1, 5, 5], [True] * 4) == [0, 1, 2, 3]
 
 
+def test_lines_are_cut_alike_in_python_and_spark(spark):
+    texts = ["", "\n", "a. b.\n\nc! ? d? ", " .  \r\n x", "é. \0b. c\n", "...! . \n. "]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.split("text", LINE_END).alias("lines"))
+    for row in frame.collect():
+        assert cut_lines(row["text"].encode()) == [line.encode() for line in row["lines"]]
+
+
 def test_line_dedup_finds_moved_repeated_and_inner_passages(spark):
     own = [" ".join(words(i, 30)) + "." for i in range(8)]
     first, second = " ".join(words(50, 60)) + ".", " ".join(words(51, 60)) + "."
