@@ -1,9 +1,10 @@
 """Line dedup by pairwise alignment.
 
-Documents that share rare lines are aligned: of the lines that both have once,
-patience diff keeps the longest run in the same order, and every block that
-grows around these lines is deleted from the later document.  A line ends at a
-line feed or at the end of a sentence, so passages inside paragraphs count too.
+Documents that share a passage or a rare line are aligned: of the lines that
+both have once, patience diff keeps the longest run in the same order, and
+every block that grows around these lines is deleted from the later document.
+A line ends at a line feed or at the end of a sentence, so passages inside
+paragraphs count too.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from .tables import read_table, written
 
 #: Between lines; each keeps the line feed or space that ends it.
 LINE_END = r"(?<=\n)|(?<=[.!?] )"
+#: Weighs a line's hash by its place in a run; odd, so that it can be divided out.
+PLACE = 0x9E3779B97F4A7C15
 
 
 def cut_lines(text: bytes) -> list[bytes]:
@@ -34,6 +37,31 @@ def cut_lines(text: bytes) -> list[bytes]:
     return text.split(b"\0")
 
 
+def line_runs(lines: np.ndarray, words: np.ndarray, anchor: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, last line and key of the runs by which a document is compared.
+
+    These are the shortest runs of ``least`` words or more from each line on
+    and up to each line, and single lines of ``anchor`` words or more.  Every
+    line of a passage of ``least`` words lies in such a run inside the passage.
+    Lines without words do not count, and equal runs have equal keys.
+    """
+    full = np.flatnonzero(words)
+    total = np.concatenate([[0], np.cumsum(words[full], dtype=np.int64)])
+    every = np.arange(len(full))
+    ends = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, side="right") - 1
+    onward = ends <= len(full)
+    # Many runs up to a line are also the run from their first line on.
+    back = (starts >= 0) & (ends[starts] != every + 1)
+    single = (words[full] >= anchor) & (words[full] < least)
+    first = np.concatenate([every[onward], starts[back], every[single]])
+    last = np.concatenate([ends[onward], every[back] + 1, every[single] + 1])
+    weights, inverse = (np.cumprod(np.full(len(full), factor, np.uint64)) for factor in (PLACE, pow(PLACE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines[full].view(np.uint64) * weights)])
+    keys = (sums[last] - sums[first]) * inverse[first]
+    return full[first], full[last - 1], keys.view(np.int64)
+
+
 def patience(pairs: list[tuple[int, int]]) -> list[int]:
     """Indices of the longest run of ``pairs`` (sorted by first) rising in both."""
     tops: list[int] = []
@@ -108,10 +136,12 @@ def long_blocks(aligned: np.ndarray, words: np.ndarray, least: int) -> list[int]
 def repeated_blocks(docs: DataFrame, anchor_words: int = 5, least_words: int = 20) -> DataFrame:
     """Per document that repeats earlier ones: doc_id, ``text_hash`` and ``repeated``, a flag for each line.
 
-    A line of ``anchor_words`` words or more is rare enough not to recur by
-    chance.  Each such line leads to the earliest document (by doc_id) that has
-    it, which finds every repeated line without pairing all documents that
-    share it.  Aligned blocks count from ``least_words`` words on.
+    Each run of lines that together reach ``least_words`` words leads to the
+    earliest document (by doc_id) that has the run, so a passage is found
+    however short or common its lines are, without pairing all documents that
+    share it.  So does each line of ``anchor_words`` words or more, which is
+    rare enough not to recur by chance.  Aligned blocks count from
+    ``least_words`` words on.
     """
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,12 +157,22 @@ def repeated_blocks(docs: DataFrame, anchor_words: int = 5, least_words: int = 2
                     .select("doc_id", "text_hash", marks.alias("marks"))
                     .groupBy("doc_id").agg(F.min(F.struct("text_hash", "marks")).alias("first"))
                     .select("doc_id", "first.text_hash", "first.marks.lines", "first.marks.words"), "lines")
-    anchors = lines.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("at")).where(
-        F.col("at.words") >= anchor_words).select("doc_id", F.col("at.lines").alias("line"))
-    first = written(anchors.groupBy("line").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-                    .where("earliest < latest").select("line", "earliest"), "first-lines")
-    pairs = written(anchors.join(first, "line").where("earliest < doc_id").select("doc_id", "earliest").distinct(),
-                    "line-pairs")
+
+    def key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [line_runs(a, w, anchor_words, least_words) for a, w in zip(batch["lines"], batch["words"])]
+            if found:
+                at, to, run = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(keys) for *_, keys in found]),
+                                    "at": at, "to": to, "run": run})
+
+    runs = lines.select("doc_id", "lines", "words").mapInPandas(key, "doc_id long, at int, to int, run long")
+    first = written(runs.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+                    .where("earliest < latest").select("run", "earliest"), "first-runs")
+    held = written(runs.join(first, "run").where("earliest < doc_id").groupBy("doc_id").agg(
+        F.collect_set("earliest").alias("partners"),
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("at", "to")))).alias("aligned")), "held-runs")
+    pairs = held.select("doc_id", F.explode("partners").alias("earliest"))
     both = (pairs.join(lines.select("doc_id", "lines", "words"), "doc_id")
             .join(lines.select(F.col("doc_id").alias("earliest"), F.col("lines").alias("earlier_lines")), "earliest"))
 
@@ -143,6 +183,7 @@ def repeated_blocks(docs: DataFrame, anchor_words: int = 5, least_words: int = 2
                 for a, b, w in zip(batch["lines"], batch["earlier_lines"], batch["words"])]})
 
     aligned = (both.select("doc_id", "lines", "earlier_lines", "words").mapInPandas(align, "doc_id long, aligned array<int>")
+               .union(held.select("doc_id", "aligned"))
                .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("aligned"))).alias("aligned")))
 
     @F.pandas_udf("array<boolean>")

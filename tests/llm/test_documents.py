@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm.fingerprints import fingerprint_with_edits, shown, within_radius
-from starforge.llm.lines import LINE_END, common_blocks, cut_lines, remove_repeated_lines
+from starforge.llm.lines import LINE_END, common_blocks, cut_lines, line_runs, remove_repeated_lines
 from starforge.llm.mixing import mix_sources, mixed_documents
 from starforge.llm.neardup import near_duplicates
 from starforge.llm.quality import count_rules, judge_quality
@@ -144,6 +145,30 @@ def test_line_dedup_finds_moved_repeated_and_inner_passages(spark):
     assert (2, own[5]) in found and {text for at, text in found if at == 2} <= {own[5], own[4], texts[2]}
 
 
+def test_every_line_of_a_passage_lies_in_a_run_inside_it():
+    draw = random.Random(5)
+    for _ in range(50):
+        counts = np.array([draw.choice([0, 1, 1, 3, 7, 25]) for _ in range(30)])
+        lines = np.array([draw.getrandbits(62) for _ in counts])
+        first, last = sorted(draw.sample(range(30), 2))
+        part = slice(first, last + 1)
+        at, to, keys = line_runs(lines, counts, 5, 20)
+        inner = line_runs(lines[part], counts[part], 5, 20)
+        assert set(inner[2]) <= set(keys)
+        if counts[part].sum() >= 20:
+            inside = {i for a, b in zip(*inner[:2]) if counts[part][a:b + 1].sum() >= 20 for i in range(a, b + 1)}
+            assert inside >= set(np.flatnonzero(counts[part]))
+
+
+def test_line_dedup_finds_copies_whose_long_lines_are_common(spark):
+    common = [" ".join(words(i, 8)) + "." for i in range(6)]
+    copied = " ".join(f"{line} Short {i}." for i, line in enumerate(common))
+    # Made up: every long line of the copied text is in a still earlier document, too.
+    texts = [*(f"{line} {' '.join(words(20 + i, 30))}" for i, line in enumerate(common)), copied, copied]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == dict(enumerate([*texts[:-1], ""]))
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = odd_texts() + ["ü🙂" * 9]
     rows = fingerprint_with_edits(documents(spark, texts)).collect()
