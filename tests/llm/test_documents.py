@@ -169,6 +169,15 @@ def test_line_dedup_finds_copies_whose_long_lines_are_common(spark):
     assert found == dict(enumerate([*texts[:-1], ""]))
 
 
+def test_line_dedup_finds_passages_of_short_lines(spark):
+    own = [" ".join(words(i, 30)) + "." for i in range(3)]
+    # Made up: a list, verse of lines said twice, and a stop after each word.
+    for passage in ("\n".join(words(5, 40)), "\n".join(w for w in words(6, 15) for _ in "ab"), ". ".join(words(7, 25)) + "."):
+        texts = [f"{own[0]}\n{passage}\n{own[1]}", passage, f"{own[2]}\n{passage}\n"]
+        found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, texts)).collect()}
+        assert found == {0: texts[0], 1: "", 2: f"{own[2]}\n"}
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = odd_texts() + ["ü🙂" * 9]
     rows = fingerprint_with_edits(documents(spark, texts)).collect()
