@@ -23,6 +23,8 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Counts whose rates for a word are the forest's features.
+RATES = ["n_symbols", "word_chars", "n_dup_lines", "n_repeat_words"]
 
 
 def repeated_words(ids: np.ndarray, window: int = WINDOW) -> int:
@@ -71,8 +73,14 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 def features(stats: pd.DataFrame) -> np.ndarray:
     """Logarithms of rates for a word, so that a text's length does not make it unusual."""
     words = np.maximum(stats["n_words"].to_numpy(float), 1)
-    return np.log1p(np.column_stack([stats["n_symbols"] / words, stats["word_chars"] / words,
-                                     stats["n_dup_lines"] / words, stats["n_repeat_words"] / words]))
+    return np.log1p(np.column_stack([stats[name] / words for name in RATES]))
+
+
+def feature_range(stats: DataFrame) -> np.ndarray | None:
+    """The lowest and the highest value of each of the ``features``, in two rows; None without rows."""
+    rates = [F.col(name) / F.greatest("n_words", F.lit(1)) for name in RATES]
+    found = stats.agg(*map(F.min, rates), *map(F.max, rates)).first()
+    return None if found[0] is None else np.log1p(np.array(found, float).reshape(2, -1))
 
 
 def _expected_depth(rows: int) -> float:
@@ -83,9 +91,10 @@ def _expected_depth(rows: int) -> float:
 class IsolationForest:
     """Random trees over ``usual`` rows; each sees ``sample`` of them.
 
-    Cuts are drawn from the whole range of ``every`` row, so that they also
-    fall where usual rows have no values: an unusual row is soon alone there,
-    even if many others are unusual in the same way.
+    Cuts are drawn from the range of ``every``, which holds at least the lowest
+    and highest values of all rows, so that they also fall where usual rows
+    have no values: an unusual row is soon alone there, even if many others
+    are unusual in the same way.
     """
 
     def __init__(self, usual: np.ndarray, every: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 3):
@@ -147,11 +156,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_384,
                   bins: int = 1000) -> DataFrame:
     """doc_id, the COUNTS, ``base_failed``, ``score`` and ``kept`` for every document.
 
-    The forest is fitted on at most ``sample_rows`` documents with the lowest
-    hashes of their ids, taking those labelled good as usual (all, where none
-    is); the threshold uses every labelled document that the plain rules leave.  Null and empty texts have no words and fail.  Rows
-    with equal ids are judged one by one.  An empty table gives an empty
-    result.
+    The forest takes the documents labelled good as usual (all, where none
+    is), at most ``sample_rows`` with the lowest hashes of their ids, and cuts
+    within the range of all documents; the threshold uses every labelled
+    document that the plain rules leave.  Null and empty texts have no words
+    and fail.  Rows with equal ids are judged one by one.  An empty table gives
+    an empty result.
     """
     spark = docs.sparkSession
     base_failed = ((F.col("n_words") < LEAST_WORDS)
@@ -159,13 +169,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_384,
     stats = written(rule_statistics(docs).withColumn("base_failed", base_failed), "rule-statistics")
     usable = stats.where("not base_failed")
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = (usable.join(known, "doc_id", "left").orderBy(F.xxhash64("doc_id"), *COUNTS)
-              .limit(sample_rows).select(*COUNTS, "quality").toPandas())
-    if sample.empty:
+    whole_range = feature_range(usable)
+    if whole_range is None:
         return stats.withColumn("score", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
-    good = sample["quality"] == 1
+
+    def sampled(rows: DataFrame) -> pd.DataFrame:
+        return rows.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(sample_rows).select(*COUNTS).toPandas()
+
+    usual = sampled(usable.join(known.where("quality = 1"), "doc_id"))
     forest = spark.sparkContext.broadcast(
-        IsolationForest(features(sample[good] if good.any() else sample), features(sample)))
+        IsolationForest(features(sampled(usable) if usual.empty else usual), whole_range))
 
     @F.pandas_udf("double")
     def score(n_words: pd.Series, word_chars: pd.Series, n_symbols: pd.Series, n_dup_lines: pd.Series,

@@ -116,6 +116,13 @@ def test_quality_rules_reject_junk_of_unlabelled_documents(spark):
     assert judge_quality(documents(spark, clean), labels.limit(0)).where("kept").count() == 300
 
 
+def test_quality_rules_learn_from_few_labels_among_many_documents(spark):
+    texts = [" ".join(w + "$$$" * (i % 2) for w in words(i, 80)) for i in range(1000)]
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(60)], LABELS)
+    kept = {r["doc_id"] for r in judge_quality(documents(spark, texts), labels, sample_rows=30).where("kept").collect()}
+    assert len(kept & set(range(0, 1000, 2))) >= 490 and not kept & set(range(1, 1000, 2))
+
+
 def test_line_dedup_cuts_the_later_passage_only(spark):
     passage = "\n".join(" ".join(words(s, 20)) for s in (1, 2, 3))
     own = [" ".join(words(s, 30)) for s in range(10, 16)]
