@@ -8,6 +8,7 @@ decide.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,12 +22,26 @@ from .components import connected_components
 from .tables import read_table, utf8_bytes, written
 
 CIRCLE = 1 << 20
-#: With 30 bands of 6 coordinates, a pair of similarity 0.85 is missed once in
-#: about 1.5 million cases.
-BANDS, ROWS = 30, 6
+#: The chance that a pair exactly at the threshold shares no band: one in about 1.4 million.
+MISSED = 7e-7
+#: Coordinates to make the bands of; only thresholds of a few percent need more.
+COORDINATES = 180
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands, of how many coordinates each, miss a pair similar to ``percent`` in MISSED of the cases at most.
+
+    Longer bands propose fewer pairs in vain, so they are as long as COORDINATES allow.
+    """
+    share = min(max(percent, 1), 99) / 100
+    bands = lambda rows: math.ceil(math.log(MISSED) / math.log1p(-share ** rows))
+    rows = 1
+    while bands(rows + 1) * (rows + 1) <= COORDINATES:
+        rows += 1
+    return bands(rows), rows
+
+
 def shingles(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words, A-Z in lower case.
 
@@ -45,24 +60,24 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _shifted() -> np.ndarray:
+def _shifted(coordinates: int) -> np.ndarray:
     """Row i holds the second permutation's values from place i on."""
     values = np.random.default_rng(17).permutation(CIRCLE).astype(np.int32)
-    return np.lib.stride_tricks.sliding_window_view(np.concatenate([values, values[:BANDS * ROWS]]), BANDS * ROWS)
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate([values, values[:coordinates]]), coordinates)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
+def signature(hashes: np.ndarray, coordinates: int) -> np.ndarray:
     """The smallest shifted value for each coordinate."""
     places = (hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(44)
-    smallest = np.full(BANDS * ROWS, CIRCLE, np.int32)
+    smallest = np.full(coordinates, CIRCLE, np.int32)
     for start in range(0, len(places), 2048):
-        np.minimum(smallest, _shifted()[places[start:start + 2048]].min(axis=0), out=smallest)
+        np.minimum(smallest, _shifted(coordinates)[places[start:start + 2048]].min(axis=0), out=smallest)
     return smallest
 
 
-def band_keys(coordinates: np.ndarray) -> np.ndarray:
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in coordinates.reshape(BANDS, ROWS).T.astype(np.uint64):
+def band_keys(coordinates: np.ndarray, bands: int) -> np.ndarray:
+    keys = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in coordinates.reshape(bands, -1).T.astype(np.uint64):
         keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(29)
     return keys.view(np.int64)
@@ -78,16 +93,18 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
+def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: n_shingles, a digest of its set, band keys and the low byte of each coordinate."""
+    bands, band_rows = band_shape(percent)
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(text, width)
                 if len(found):
-                    coordinates = signature(found)
-                    rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(coordinates),
+                    coordinates = signature(found, bands * band_rows)
+                    rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(coordinates, bands),
                                  coordinates.astype(np.uint8).tobytes()))
                 else:
                     rows.append((doc_id, 0, None, None, None))
@@ -133,7 +150,7 @@ def links_across(members: DataFrame, classes: DataFrame, sets: DataFrame, percen
                                                     own("outer_blocks").alias("i"), every("blocks").alias("j"))
     inside = held.select("band", "node", "component", "hashes", "sketch", F.lit(False).alias("outside"),
                          every("outer_blocks").alias("i"), own("blocks").alias("j"))
-    coordinates = BANDS * ROWS
+    coordinates = math.prod(band_shape(percent))
     # Six standard deviations below the equal bytes expected at the threshold.
     share = percent / 100
     least = coordinates * share - 6 * (coordinates * share * (1 - share)) ** 0.5
@@ -172,7 +189,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     and kept.  Rows that share an id count as copies of each other where their
     sets are equal.  An empty table gives an empty result.
     """
-    signed = written(signatures(docs, width), "signatures")
+    signed = written(signatures(docs, width, percent), "signatures")
     classes = written(signed.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.min(F.struct("bands", "sketch")).alias("s")).select("digest", "node", "s.*"), "classes")
     bands = classes.select("node", F.explode("bands").alias("band"))

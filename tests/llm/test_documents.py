@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starforge.llm.fingerprints import fingerprint_with_edits, shown, within_radius
 from starforge.llm.lines import LINE_END, common_blocks, cut_lines, line_runs, remove_repeated_lines
 from starforge.llm.mixing import mix_sources, mixed_documents
-from starforge.llm.neardup import near_duplicates
+from starforge.llm.neardup import band_keys, band_shape, near_duplicates, signature
 from starforge.llm.quality import count_rules, judge_quality
 from starforge.llm.selection import highest, resample
 from starforge.llm.shards import assign_shards, place_arcs, ring
@@ -54,6 +54,19 @@ def test_near_duplicates_equal_all_pairs(spark):
         (i, len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_pairs_at_the_threshold_share_a_band_for_every_percent():
+    assert band_shape(85) == (30, 6)
+    for percent in (5, 30, 50, 70, 80, 90, 99, 100):
+        bands, rows = band_shape(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 7e-7
+    draw = np.random.default_rng(1)
+    bands, rows = band_shape(50)
+    for _ in range(100):
+        both = draw.integers(0, 1 << 63, 400).astype(np.uint64)
+        a, b = (band_keys(signature(part, bands * rows), bands) for part in (both[:300], both[100:]))
+        assert (a == b).any()
+
+
 def test_shards_are_even_and_mostly_stay(spark):
     rows = spark.range(5000).withColumnRenamed("id", "doc_id").withColumn("cell_rank_of", F.lit(0))
     before, after = (assign_shards(rows, ["doc_id"], n).collect() for n in (7, 8))
