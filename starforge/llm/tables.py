@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starforge.session import work_dir
 
@@ -29,6 +35,30 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str,
+               frame_bytes: int = 8 << 20) -> DataFrame:
+    """``df.mapInPandas(function, schema)`` with exact ids and small frames.
+
+    Columns of 64-bit integers arrive as pandas' nullable integers, so an id
+    keeps all its digits in a batch that also has a null.  A frame holds about
+    ``frame_bytes`` at most (one row, if that is longer), so long texts do not
+    add up in a task's memory.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            step = max(1, batch.num_rows * frame_bytes // max(batch.nbytes, frame_bytes))
+            for at in range(0, batch.num_rows, step):
+                yield batch.slice(at, step).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in function(frames(batches)):
+            yield pa.RecordBatch.from_pandas(found, arrow_schema, preserve_index=False)
+
+    return df.mapInArrow(run, schema)
+
+
 def utf8_bytes(text) -> bytes:
     return b"" if text is None else text.encode("utf-8", "surrogatepass")
 
