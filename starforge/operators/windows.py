@@ -12,8 +12,9 @@ partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,17 +58,30 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
                        *[F.col(f"__best.{c}").alias(c) for c in payload]).select(df.columns)
 
 
-def _pinned(ranged: DataFrame) -> DataFrame:
-    """Checkpoint range-partitioned rows together with their partition ids.
+def _pinned(df: DataFrame, num_partitions: int | None, order: Sequence[Column],
+            number: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows range-partitioned by ``order``, numbered by ``number`` and checkpointed.
 
     Range boundaries come from sampling, and two separately planned jobs over
     the same plan may sample differently (Spark re-samples skewed input with
     a plan-dependent seed).  The per-partition counts or first rows and the
     rows themselves must agree on one partitioning, so the rows are written
     once to the shared checkpoint folder and every later step reads them.
+
+    Sampling and writing both read ``df``.  It is kept by the executors in
+    between (on disk where memory is short), so its plan runs once; parts that
+    a lost executor held are computed anew.
     """
-    checkpoint_root(ranged.sparkSession)
-    return ranged.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held_before = df.storageLevel != StorageLevel.NONE
+    held = df if held_before else df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return number(held.repartitionByRange(n, *order)).checkpoint(eager=True)
+    finally:
+        if not held_before:
+            held.unpersist()
 
 
 def _sort_orders(order: Sequence[str], reverse: bool) -> list[Column]:
@@ -80,11 +94,9 @@ def _ranged_by_key(df: DataFrame, key: Column, order: Sequence[str], reverse: bo
                    num_partitions: int | None) -> DataFrame:
     """Rows range-partitioned on ``(key, *order)`` with ``__key`` and ``__part``,
     checkpointed so every later step sees the same partitioning."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col("__key").asc_nulls_first(), *_sort_orders(order, reverse)]
-    return _pinned(df.withColumn("__key", key).repartitionByRange(n, *sort)
-                   .withColumn("__part", F.spark_partition_id()))
+    return _pinned(df.withColumn("__key", key), num_partitions, sort,
+                   lambda ranged: ranged.withColumn("__part", F.spark_partition_id()))
 
 
 def next_in_order(df: DataFrame, key: Column, order: Sequence[str], value: str,
@@ -170,10 +182,26 @@ def derive_end_date(df: DataFrame, key: str, start: str, tiebreak: Sequence[str]
 
     Versions of one ``fold(key)`` are ordered by ``start`` then ``tiebreak``
     ascending with NULLs first; the last version stays open (NULL).
+
+    Only the last of the versions that start together is followed by a later
+    start.  So the distinct starts of a key are put in order, at most one for
+    each day or time however many versions there are, and the versions look up
+    theirs.  Exact repeats are counted and given back one after the other.
     """
-    out = next_in_order(df, fold(F.col(key)), [start, *tiebreak], start, "__next_start")
-    return (out.withColumn(end_name, F.date_sub(F.col("__next_start").cast("date"), 1))
-            .drop("__next_start"))
+    rest = [c for c in df.columns if c != start and c not in tiebreak]
+    version = F.struct(*tiebreak, *rest)
+    versions = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+                .withColumn("__key", fold(F.col(key))))
+    later = Window.partitionBy("__of_key").orderBy(F.col("__of_start").asc_nulls_first())
+    starts = (versions.groupBy(F.col("__key").alias("__of_key"), F.col(start).alias("__of_start"))
+              .agg(F.max(version).alias("__last"))
+              .withColumn("__later_start", F.lead("__of_start").over(later)))
+    joined = versions.join(starts, F.col("__key").eqNullSafe(F.col("__of_key"))
+                           & F.col(start).eqNullSafe(F.col("__of_start")))
+    is_last = (F.col("__copy") == F.col("__copies")) & version.eqNullSafe(F.col("__last"))
+    following = F.when(is_last, F.col("__later_start")).otherwise(F.col(start))
+    return (joined.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
+            .select(*df.columns, F.date_sub(following.cast("date"), 1).alias(end_name)))
 
 
 def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
@@ -186,10 +214,7 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
     partition, so broadcasting it is bounded by the partition count, not by
     the data.  ``order`` should be a total order up to exact repeats.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _pinned(df.repartitionByRange(n, *order)
-                     .sortWithinPartitions(*order)
+    ranged = _pinned(df, num_partitions, order, lambda ranged: ranged.sortWithinPartitions(*order)
                      .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("__part", F.shiftright(F.col("__mid"), 33))
               .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))))

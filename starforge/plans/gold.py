@@ -7,6 +7,7 @@ dimensions from the same silver tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge import AS_OF_DEFAULT
 from starforge.functions import prefer_source
+from starforge.functions.text import fold
 from starforge.operators import (current_rows, enrich, fold_group_agg, lookup_keys,
                                  project_rename, surrogate_key)
 from starforge.plans.silver import SILVER_CTES, silver_frames
@@ -26,17 +28,17 @@ PRODUCT_COLUMNS = columns(GOLD["dim_products"])
 FACT_COLUMNS = columns(GOLD["fact_sales"])
 
 
-def build_dim_customers(customers: DataFrame, demographics: DataFrame,
+def customer_attributes(customers: DataFrame, demographics: DataFrame,
                         locations: DataFrame) -> DataFrame:
-    """Customer dimension with the CRM as master.
+    """The customer dimension without its keys, with the CRM as master.
 
     Customers are left-joined to ERP demographics and locations on the folded
     customer number; ERP-only ids are left out.  The CRM gender wins unless it
-    is unknown.  Keys number the rows by customer id, then the other columns.
+    is unknown.
     """
     joined = enrich(customers, [(demographics.select("cid", "bdate", "gen"), "cst_key", "cid"),
                                 (locations.select("cid", "cntry"), "cst_key", "cid")])
-    shaped = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -46,27 +48,33 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame,
         F.col("cst_marital_status").alias("marital_status"),
         F.col("bdate").alias("birth_date"),
         F.col("cst_create_date").alias("create_date"))
-    order = [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS[1:]]
-    return surrogate_key(shaped, order, "customer_key")
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: current versions with their ERP category.
+def build_dim_customers(customers: DataFrame, demographics: DataFrame,
+                        locations: DataFrame) -> DataFrame:
+    """Customer dimension; keys number the rows by customer id, then the other columns."""
+    order = [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS[1:]]
+    return surrogate_key(customer_attributes(customers, demographics, locations), order, "customer_key")
 
-    Keys number the rows by start date, then product number, then the other
-    columns.
-    """
+
+def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension without its keys: current versions with their ERP category."""
     joined = enrich(current_rows(products, "prd_end_dt"),
                     [(categories.select("id", "cat", "subbcat", "maintenance"), "cat_id", "id")])
-    shaped = project_rename(joined, {
+    return project_rename(joined, {
         "prd_id": "product_id", "prd_key": "product_number", "prd_nm": "product_name",
         "cat_id": "category_id", "cat": "category", "subbcat": "sub_category",
         "maintenance": "maintenance", "prd_line": "product_line",
         "prd_cost": "product_cost", "prd_start_dt": "product_start_date"})
+
+
+def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension; keys number the rows by start date, then product
+    number, then the other columns."""
     first = ["product_start_date", "product_number"]
     rest = [c for c in PRODUCT_COLUMNS[1:] if c not in first]
     order = [F.col(c).asc_nulls_first() for c in first + rest]
-    return surrogate_key(shaped, order, "product_key").select(PRODUCT_COLUMNS)
+    return surrogate_key(product_attributes(products, categories), order, "product_key").select(PRODUCT_COLUMNS)
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame,
@@ -171,18 +179,43 @@ def _enrich_at_lookup(star: StarSchema) -> DataFrame:
         F.year("sls_order_dt").alias("order_year"))
 
 
-def sales_by_year_country_category_from(enriched: DataFrame) -> DataFrame:
+def sales_by_attributes(silver: dict[str, DataFrame], customer: Sequence[str] = (),
+                        product: Sequence[str] = (), by_year: bool = False) -> DataFrame:
+    """``line_count``, ``total_quantity``, ``total_sales`` and ``customers`` of the
+    fact for each combination of the named dimension attributes (and ``order_year``).
+
+    Lines are summed per product and customer before they meet the attributes,
+    so a bestseller or a reseller costs no more than others, no raw line is
+    sorted, and no surrogate keys are needed.  Values differing in case only
+    are separate here.  Orphan lines have NULL attributes; a line counts once
+    for every product and customer it matches, as in the fact.
+    """
+    year = [F.year("sls_order_dt").alias("order_year")] if by_year else []
+    years = ["order_year"] if by_year else []
+    totals = [F.sum(c).alias(c) for c in ("line_count", "total_quantity", "total_sales")]
+    lines = (silver["crm_sales_details"]
+             .groupBy(*year, "sls_cust_id", fold(F.col("sls_prd_key")).alias("sls_prd_key"))
+             .agg(F.count(F.lit(1)).alias("line_count"), F.sum("sls_quantity").alias("total_quantity"),
+                  F.sum("sls_sales").alias("total_sales")))
+    products = product_attributes(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    customers = customer_attributes(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    by_product = (lookup_keys(lines, [(products, "sls_prd_key", "product_number", "product_number")], [product])
+                  .groupBy(*years, "sls_cust_id", *product).agg(*totals))
+    # One row for every matching customer of the dimension and its purchases.
+    by_customer = lookup_keys(by_product, [(customers, "sls_cust_id", "customer_id", "customer_id")], [customer])
+    return by_customer.groupBy(*years, *customer, *product).agg(*totals, F.count("customer_id").alias("customers"))
+
+
+def sales_by_year_country_category_from(silver: dict[str, DataFrame]) -> DataFrame:
     """Sales amount, quantity and lines by order year, country and category.
 
     Country and category group on their folded text and show each group's
     smallest original value; orphan and undated lines stay in the totals.
     """
-    out = fold_group_agg(enriched, ["country", "category"], ["order_year"], [
-        F.sum("sales_amount").cast("bigint").alias("total_sales"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.count(F.lit(1)).alias("line_count")])
-    return out.select("order_year", "country", "category", "total_sales",
-                      "total_quantity", "line_count")
+    sums = sales_by_attributes(silver, ["country"], ["category"], by_year=True)
+    return fold_group_agg(sums, ["country", "category"], ["order_year"], [
+        F.sum(c).cast("bigint").alias(c) for c in ("total_sales", "total_quantity", "line_count")]).select(
+        "order_year", "country", "category", "total_sales", "total_quantity", "line_count")
 
 
 def dim_customers(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
@@ -214,8 +247,7 @@ def sales_enriched(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFA
 
 def sales_by_year_country_category(spark: SparkSession, source_dir: str,
                                    as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    return sales_by_year_country_category_from(
-        enrich_sales(star_from_sources(spark, source_dir, as_of)))
+    return sales_by_year_country_category_from(silver_frames(spark, source_dir, as_of))
 
 
 # Reference SQL (DuckDB dialect) for the gold tables, built on the silver

@@ -25,20 +25,26 @@ from starforge.sources.tables import read_source
 def unmatched_sales_keys_from(sales: DataFrame, silver_products: DataFrame,
                               silver_customers: DataFrame) -> DataFrame:
     """Order lines whose product number or customer id finds no current
-    product or customer, counted and summed per reason."""
+    product or customer, counted and summed per reason.
+
+    Lines are summed per product and customer first, so lines without a
+    customer, or of a popular one, meet the lookups as a few rows.
+    """
+    sales = (sales.groupBy(fold(F.col("sls_prd_key")).alias("sls_prd_key"), "sls_cust_id")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sls_sales")))
     products = (current_rows(silver_products, "prd_end_dt")
                 .select(fold(F.col("prd_key")).alias("__p")).distinct()
                 .withColumn("__has_p", F.lit(True)))
     customers = (silver_customers.select(F.col("cst_id").alias("__c")).distinct()
                  .withColumn("__has_c", F.lit(True)))
-    flagged = (sales.join(products, fold(sales["sls_prd_key"]) == products["__p"], "left")
+    flagged = (sales.join(products, sales["sls_prd_key"] == products["__p"], "left")
                     .join(customers, sales["sls_cust_id"] == customers["__c"], "left"))
     no_product = F.col("__has_p").isNull()
     no_customer = F.col("__has_c").isNull()
     reason = (F.when(no_product & no_customer, "both")
               .when(no_product, "product").when(no_customer, "customer"))
     return (flagged.where(no_product | no_customer).groupBy(reason.alias("reason"))
-            .agg(F.count(F.lit(1)).alias("line_count"),
+            .agg(F.sum("lines").cast("bigint").alias("line_count"),
                  F.sum("sls_sales").cast("bigint").alias("total_sales")))
 
 

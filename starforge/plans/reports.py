@@ -17,7 +17,7 @@ from starforge import AS_OF_DEFAULT
 from starforge.functions.dates import whole_years
 from starforge.functions.text import fold
 from starforge.operators import fold_group_agg, surrogate_key
-from starforge.plans.gold import GOLD_CTES, StarSchema, enrich_sales, star_from_sources
+from starforge.plans.gold import GOLD_CTES, StarSchema, sales_by_attributes, star_from_sources
 from starforge.functions import default_null, split_composite_key, to_day
 from starforge.operators.windows import next_in_order, position_in_order
 from starforge.plans.silver import PRODUCT_VERSION_ORDER, silver_frames
@@ -79,19 +79,18 @@ def yearly_sales_growth_from(fact: DataFrame) -> DataFrame:
     return out.withColumn("growth", growth)
 
 
-def product_performance_from(enriched: DataFrame) -> DataFrame:
+def product_performance_from(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per product: lines, units, sales, customers, rank and share in its category."""
-    per_product = (enriched.where(F.col("product_key").isNotNull())
+    per_product = (fact.where(F.col("product_key").isNotNull())
                    .groupBy("product_key")
-                   .agg(F.min("product_number").alias("product_number"),
-                        F.min("category").alias("category"),
-                        F.count(F.lit(1)).alias("line_count"),
+                   .agg(F.count(F.lit(1)).alias("line_count"),
                         F.coalesce(_sum("quantity"), F.lit(0).cast("bigint")).alias("total_quantity"),
                         F.coalesce(_sum("sales_amount"), F.lit(0).cast("bigint")).alias("total_sales"),
-                        F.countDistinct("customer_key").alias("customers")))
+                        F.countDistinct("customer_key").alias("customers"))
+                   .join(dim_products.select("product_key", "product_number", "category"), "product_key"))
     # The per-product table feeds a size check, the ranking and the category
     # totals: checkpoint it once instead of recomputing the fact for each.
-    checkpoint_root(enriched.sparkSession)
+    checkpoint_root(fact.sparkSession)
     per_product = per_product.checkpoint()
     # Rank = the first position among products of the category with the
     # same sales, positions ordered by sales descending (ties by key).
@@ -278,26 +277,25 @@ def age_band(age: Column) -> Column:
     return expr
 
 
-def sales_by_age_band_from(enriched: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def sales_by_age_band_from(silver: dict[str, DataFrame], as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Sales and buying customers by age band at the load date."""
     age = whole_years(F.col("birth_date"), F.to_date(F.lit(as_of)))
-    return (enriched.groupBy(age_band(age).alias("age_band"))
-            .agg(F.count(F.lit(1)).alias("line_count"), _sum("sales_amount").alias("total_sales"),
-                 F.countDistinct("customer_key").alias("customers")))
+    return (sales_by_attributes(silver, ["birth_date"]).groupBy(age_band(age).alias("age_band"))
+            .agg(_sum("line_count").alias("line_count"), _sum("total_sales").alias("total_sales"),
+                 _sum("customers").alias("customers")))
 
 
-def sales_by_gender_marital_from(enriched: DataFrame) -> DataFrame:
+def sales_by_gender_marital_from(silver: dict[str, DataFrame]) -> DataFrame:
     """Sales by gender and marital status (folded text groups)."""
-    return fold_group_agg(enriched, ["gender", "marital_status"], [], [
-        F.count(F.lit(1)).alias("line_count"), _sum("sales_amount").alias("total_sales"),
-        F.countDistinct("customer_key").alias("customers")])
+    return fold_group_agg(sales_by_attributes(silver, ["gender", "marital_status"]), ["gender", "marital_status"], [], [
+        _sum(c).alias(c) for c in ("line_count", "total_sales", "customers")])
 
 
-def category_share_by_country_from(enriched: DataFrame) -> DataFrame:
+def category_share_by_country_from(silver: dict[str, DataFrame]) -> DataFrame:
     """Each category's share of its country's sales (folded text groups)."""
-    grouped = fold_group_agg(enriched.withColumn("__cf", fold(F.col("country"))),
-                             ["category"], ["__cf"],
-                             [F.min("country").alias("country"), _sum("sales_amount").alias("total_sales")])
+    sums = sales_by_attributes(silver, ["country"], ["category"]).withColumn("__cf", fold(F.col("country")))
+    grouped = fold_group_agg(sums, ["category"], ["__cf"],
+                             [F.min("country").alias("country"), _sum("total_sales").alias("total_sales")])
     # One row per country and category: a small input for the window.
     country_total = F.sum("total_sales").over(Window.partitionBy("__cf"))
     country_shown = F.min("country").over(Window.partitionBy("__cf"))
@@ -356,11 +354,12 @@ def basket_pairs_from(sales: DataFrame, min_orders: int = 3, chunk_products: int
             .where(F.col("orders") >= min_orders))
 
 
-def product_line_mix_from(enriched: DataFrame) -> DataFrame:
+def product_line_mix_from(silver: dict[str, DataFrame]) -> DataFrame:
     """Yearly sales per product line and the line's share of the year."""
-    grouped = fold_group_agg(enriched.where(F.col("order_date").isNotNull()),
+    sums = sales_by_attributes(silver, product=["product_line"], by_year=True)
+    grouped = fold_group_agg(sums.where(F.col("order_year").isNotNull()),
                              ["product_line"], ["order_year"],
-                             [_sum("sales_amount").alias("total_sales")])
+                             [_sum("total_sales").alias("total_sales")])
     year_total = F.sum("total_sales").over(Window.partitionBy("order_year"))
     return grouped.select("order_year", "product_line", "total_sales",
                           _ratio(F.col("total_sales"), year_total).alias("share"))
@@ -420,14 +419,14 @@ def product_cost_history_from(crm_prd_info: DataFrame) -> DataFrame:
     return out.withColumn("is_current", F.col("prd_end_dt").isNull())
 
 
-def product_margin_from(enriched: DataFrame) -> DataFrame:
+def product_margin_from(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per current product: sales, units, cost of goods at current cost, margin."""
-    per_product = (enriched.where(F.col("product_key").isNotNull())
+    per_product = (fact.where(F.col("product_key").isNotNull())
                    .groupBy("product_key")
-                   .agg(F.min("product_number").alias("product_number"),
-                        _sum("sales_amount").alias("total_sales"),
-                        _sum("quantity").alias("total_quantity"),
-                        F.min("product_cost").alias("__cost")))
+                   .agg(_sum("sales_amount").alias("total_sales"),
+                        _sum("quantity").alias("total_quantity"))
+                   .join(dim_products.select("product_key", "product_number", F.col("product_cost").alias("__cost")),
+                         "product_key"))
     cogs = (F.col("total_quantity") * F.col("__cost")).cast("bigint")
     return per_product.select(
         "product_key", "product_number", "total_sales", "total_quantity",
@@ -454,7 +453,8 @@ def yearly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_performance_from(enrich_sales(_star(spark, source_dir)))
+    star = _star(spark, source_dir)
+    return product_performance_from(star.fact_sales, star.dim_products)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -495,15 +495,15 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_age_band(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    return sales_by_age_band_from(enrich_sales(_star(spark, source_dir, as_of)), as_of)
+    return sales_by_age_band_from(silver_frames(spark, source_dir, as_of), as_of)
 
 
 def sales_by_gender_marital(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_gender_marital_from(enrich_sales(_star(spark, source_dir)))
+    return sales_by_gender_marital_from(silver_frames(spark, source_dir))
 
 
 def category_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return category_share_by_country_from(enrich_sales(_star(spark, source_dir)))
+    return category_share_by_country_from(silver_frames(spark, source_dir))
 
 
 def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -516,7 +516,7 @@ def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_line_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_line_mix_from(enrich_sales(_star(spark, source_dir)))
+    return product_line_mix_from(silver_frames(spark, source_dir))
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -532,7 +532,8 @@ def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_margin_from(enrich_sales(_star(spark, source_dir)))
+    star = _star(spark, source_dir)
+    return product_margin_from(star.fact_sales, star.dim_products)
 
 
 # Reference SQL (DuckDB dialect) for the reports, over the gold reference CTEs.

@@ -38,6 +38,33 @@ def test_derive_end_date(spark):
     assert got == [(1, dt.date(2020, 2, 29)), (2, None), (3, None)]
 
 
+def test_derive_end_date_equals_a_plain_window(spark):
+    """Equal starts, exact repeats, NULL keys and starts, and one key with most versions."""
+    df = spark.range(0, 600).select(
+        F.when(F.col("id") % 5 == 0, F.lit(None)).when(F.col("id") % 5 == 1, F.concat(F.lit("k"), F.col("id") % 7))
+         .otherwise(F.lit("Hot ")).alias("k"),
+        F.when(F.col("id") % 11 > 0, F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") * 37 % 101).cast("int"))).alias("s"),
+        (F.col("id") % 3).alias("a"), (F.col("id") % 2).alias("b"))
+    df = df.unionByName(df.where("a = 1"))
+    order = Window.partitionBy(F.upper(F.rtrim("k"))).orderBy(*[F.col(c).asc_nulls_first() for c in ("s", "a", "b", "k")])
+    want = df.withColumn("__end", F.date_sub(F.lead("s").over(order), 1))
+    text = lambda frame: sorted(str(tuple(r)) for r in frame.collect())
+    assert text(derive_end_date(df, "k", "s", ["a"])) == text(want)
+
+
+def test_ordered_steps_compute_their_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            seen.add(1)
+            yield row
+
+    df = spark.createDataFrame(spark.range(0, 1000, 1, 4).rdd.mapPartitions(count), "id long")
+    assert surrogate_key(df, [F.col("id").desc()], "sk", num_partitions=5).count() == 1000
+    assert seen.value == 1000 and not df.is_cached
+
+
 def test_surrogate_key_is_dense_and_matches_a_global_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("a"),
                                      (F.col("id") % 3).alias("b"))

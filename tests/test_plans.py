@@ -42,3 +42,13 @@ def test_fact_reports_read_only_their_columns(spark, sf_small):
     sales = next(line for line in plan.splitlines() if "crm_sales_details" in line)
     for unused in ("sls_ord_num", "sls_ship_dt", "sls_due_dt"):
         assert unused not in sales
+
+
+@pytest.mark.parametrize("query", [gold.sales_by_year_country_category, reports.category_share_by_country,
+                                   reports.product_line_mix, reports.sales_by_gender_marital])
+def test_order_lines_are_summed_unsorted(spark, sf_small, query):
+    """The first step after projecting the order lines is a hash aggregate."""
+    lines = _plan(query(spark, sf_small)).splitlines()
+    at = next(i for i, line in enumerate(lines) if "crm_sales_details" in line)
+    above = [line for line in reversed(lines[:at]) if "Project" not in line and "ColumnarToRow" not in line]
+    assert "HashAggregate" in above[0]
