@@ -15,12 +15,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, written
+from .tables import join_counted, read_table, written
 
 #: Rows compared with a codebook at once.
 ROWS = 4096
@@ -154,19 +153,9 @@ def compress_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedd
 
 
 def with_group_sum(rows: DataFrame, group: str, value: str, name: str, share: int = 1000) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all rows with the same ``group``, nulls together.
-
-    Groups with more than one in ``share`` of all rows, of which there are
-    fewer than ``share``, are joined by broadcast, so that a large group stays
-    spread over tasks.
-    """
-    sums = written(rows.groupBy(F.col(group).alias("of_group")).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias(name)), "group-sums")
-    least = (sums.agg(F.sum("n")).first()[0] or 0) / share
-    same = F.col(group).eqNullSafe(F.col("of_group"))
-    large = F.broadcast(sums.where(F.col("n") > least).drop("n"))
-    small = sums.where(F.col("n") <= least).drop("n")
-    return (rows.join(large, same).drop("of_group")
-            .unionByName(rows.join(large.select("of_group"), same, "left_anti").join(small, same).drop("of_group")))
+    """Add ``name``: the sum of ``value`` over all rows with the same ``group``, nulls together."""
+    sums = written(rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias(name)), "group-sums")
+    return join_counted(rows, sums, group, share)
 
 
 def books_digest(books: np.ndarray) -> str:

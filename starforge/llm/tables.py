@@ -59,6 +59,23 @@ def map_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Itera
     return df.mapInArrow(run, schema)
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with a table that has one row for each ``key`` and its number ``n`` of rows.
+
+    Nulls match each other; ``n`` is not kept.  Keys with more than one in
+    ``share`` of all counted rows, of which there are fewer than ``share``, are
+    joined by broadcast: their rows stay where they are instead of meeting in
+    one task.  ``counted`` is read several times, so it should be written.
+    """
+    least = (counted.agg(F.sum("n")).first()[0] or 0) / share
+    renamed = counted.withColumnRenamed(key, "counted_key")
+    same = F.col(key).eqNullSafe(F.col("counted_key"))
+    large = F.broadcast(renamed.where(F.col("n") > least).drop("n"))
+    small = renamed.where(F.col("n") <= least).drop("n")
+    return (rows.join(large, same).drop("counted_key")
+            .unionByName(rows.join(large.select("counted_key"), same, "left_anti").join(small, same).drop("counted_key")))
+
+
 def utf8_bytes(text) -> bytes:
     return b"" if text is None else text.encode("utf-8", "surrogatepass")
 

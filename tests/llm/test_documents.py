@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm.fingerprints import fingerprint_with_edits, shown, within_radius
-from starforge.llm.lines import LINE_END, common_blocks, cut_lines, line_runs, remove_repeated_lines
+from starforge.llm.lines import LINE_END, common_passages, cut_lines, line_runs, remove_repeated_lines
 from starforge.llm.mixing import mix_sources, mixed_documents
 from starforge.llm.neardup import band_keys, band_shape, near_duplicates, signature
 from starforge.llm.quality import count_rules, judge_quality
@@ -142,9 +142,52 @@ def test_line_dedup_cuts_the_later_passage_only(spark):
     texts = [f"{own[0]}\n{passage}\n{own[1]}", f"{own[2]}\n{passage}\n{own[3]}", own[4], None, "", passage, "hi\nhi", "hi"]
     found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, texts)).collect()}
     assert found == dict(enumerate([texts[0], f"{own[2]}\n{own[3]}", own[4], None, "", "", "hi\nhi", "hi"]))
-    assert common_blocks([1, 2, 3, 9, 4], [7, 1, 2, 3, 4], [False] * 5) == [0, 1, 2, 4]
-    assert common_blocks([1, 2], [2, 1], [False] * 2) in ([0], [1])
-    assert common_blocks([1, 2, 5, 5], [2, 1, 5, 5], [True] * 4) == [0, 1, 2, 3]
+
+
+def plain_line_dedup(texts, least=20):
+    """Each text without the lines in any passage of ``least`` words that one earlier text has; compares all pairs."""
+    cut = [re.split(LINE_END, t or "") for t in texts]
+    full = [[(i, line.strip(" \r\n"), len(line.encode().split())) for i, line in enumerate(lines) if line.encode().split()] for lines in cut]
+    for at, lines in enumerate(cut):
+        own, gone = full[at], set()
+        for other in full[:at]:
+            for i in range(len(own)):
+                for j in range(len(other)):
+                    if own[i][1] == other[j][1] and not (i and j and own[i - 1][1] == other[j - 1][1]):
+                        size = 0
+                        while i + size < len(own) and j + size < len(other) and own[i + size][1] == other[j + size][1]:
+                            size += 1
+                        if sum(n for *_, n in own[i:i + size]) >= least:
+                            gone |= set(range(i, i + size))
+        numbers = {own[i][0] for i in gone}
+        for i, (a, b) in enumerate(zip(own, own[1:])):
+            if i in gone and i + 1 in gone:
+                numbers |= set(range(a[0], b[0]))
+        yield None if texts[at] is None else "".join(line for i, line in enumerate(lines) if i not in numbers)
+
+
+def test_line_dedup_equals_all_pairs(spark):
+    draw = random.Random(11)
+    lines = [" ".join(words(i, draw.choice([1, 2, 6, 9, 25]))) + draw.choice([".", "", "!"]) for i in range(30)] + ["", " "]
+    texts = [None, "", " \n"]
+    for _ in range(120):
+        made = draw.choices(lines, k=draw.randrange(12))
+        if draw.random() < 0.7 and len(texts) > 5:
+            made += (draw.choice(texts) or "").split("\n")[draw.randrange(3):][:draw.randrange(9)] + draw.choices(lines, k=2)
+        texts.append("\n".join(made) if draw.random() < 0.6 else " ".join(made))
+    want = list(plain_line_dedup(texts))
+    assert sum(a != b for a, b in zip(texts, want)) > 30
+    found = remove_repeated_lines(documents(spark, texts).repartition(7)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(want))
+
+
+def test_line_dedup_leaves_texts_whose_sentences_are_scattered(spark):
+    # Made up: each of four documents starts with one sentence of the fifth.
+    starts = [" ".join(words(i, 6)) + "." for i in range(4)]
+    texts = [*(f"{start} {' '.join(words(20 + i, 30))}." for i, start in enumerate(starts)), " ".join(starts)]
+    docs = documents(spark, texts).withColumn("removed_lines", F.lit("own"))
+    assert {(r["doc_id"], r["text"], r["n_cut"], r["removed_lines"]) for r in remove_repeated_lines(docs, count="n_cut").collect()} == {
+        (i, text, 0, "own") for i, text in enumerate(texts)}
 
 
 def test_lines_are_cut_alike_in_python_and_spark(spark):
@@ -168,16 +211,14 @@ def test_line_dedup_finds_moved_repeated_and_inner_passages(spark):
 def test_every_line_of_a_passage_lies_in_a_run_inside_it():
     draw = random.Random(5)
     for _ in range(50):
-        counts = np.array([draw.choice([0, 1, 1, 3, 7, 25]) for _ in range(30)])
+        counts = np.array([draw.choice([1, 1, 3, 7, 25]) for _ in range(30)])
         lines = np.array([draw.getrandbits(62) for _ in counts])
         first, last = sorted(draw.sample(range(30), 2))
         part = slice(first, last + 1)
-        at, to, keys = line_runs(lines, counts, 5, 20)
-        inner = line_runs(lines[part], counts[part], 5, 20)
-        assert set(inner[2]) <= set(keys)
-        if counts[part].sum() >= 20:
-            inside = {i for a, b in zip(*inner[:2]) if counts[part][a:b + 1].sum() >= 20 for i in range(a, b + 1)}
-            assert inside >= set(np.flatnonzero(counts[part]))
+        at, end, keys = line_runs(lines[part], counts[part], 20)
+        assert set(keys) <= set(line_runs(lines, counts, 20)[2])
+        inside = {i for a, b in zip(at, end) for i in range(a, b)}
+        assert inside == (set(range(last + 1 - first)) if counts[part].sum() >= 20 else set())
 
 
 def test_line_dedup_finds_copies_whose_long_lines_are_common(spark):
