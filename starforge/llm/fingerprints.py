@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import ordered_parts, read_table, shuffle_parts, utf8_bytes, written
+from .tables import map_frames, ordered_parts, read_table, shuffle_parts, utf8_bytes, written
 
 BITS = 64
 
@@ -91,7 +91,7 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
         return (doc_id, len(text), hashlib.sha256(utf8_bytes(changed)).hexdigest(), shown(own), shown(of_changed),
                 likeness(own, of_changed), likeness(own, theirs))
 
-    return dealt.mapInPandas(compare, ", ".join(f"{k} {v}" for k, v in RESULT.items()))
+    return map_frames(dealt, compare, ", ".join(f"{k} {v}" for k, v in RESULT.items()))
 
 
 RESULT = {"doc_id": "long", "n_chars": "long", "edited_sha256": "string", "fingerprint": "string",

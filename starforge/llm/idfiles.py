@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starforge.session import work_dir
 
 from .idcoder import BLOCK, decode_blocks, encode_blocks
-from .tables import ordered_parts, read_table, shuffle_parts
+from .tables import map_frames, ordered_parts, read_table, shuffle_parts
 from .tokens import BYTE_LEVEL, tokenizer_file, word_tokenizer
 
 END = 2
@@ -53,29 +53,27 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str) -> None:
 
         length = 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.iloc[at:at + 1000]
-                for doc_id, of_part, ids in zip(some["doc_id"], some["part"], tokenizer.encode(some["text"].tolist())):
-                    full = length >= BLOCKS_AT_ONCE * BLOCK
-                    if part is not None and (of_part != part or full):
-                        ids_now = np.concatenate(waiting)
-                        # Within a part, an unfinished block waits for more ids.
-                        cut = len(ids_now) if of_part != part else len(ids_now) // BLOCK * BLOCK
-                        later = [s for s in starts if s[0] >= cut]
-                        starts = [s for s in starts if s[0] < cut]
-                        yield coded(ids_now[:cut])
-                        block = 0 if of_part != part else block + cut // BLOCK
-                        waiting, length = [ids_now[cut:]], len(ids_now) - cut
-                        starts = [(s[0] - cut, *s[1:]) for s in later]
-                    part = of_part
-                    found = np.append(np.frombuffer(ids, "<u2"), np.uint16(END))
-                    starts.append((length, None if pd.isna(doc_id) else int(doc_id), len(found)))
-                    waiting.append(found)
-                    length += len(found)
+            for doc_id, of_part, ids in zip(batch["doc_id"], batch["part"], tokenizer.encode(batch["text"].tolist())):
+                full = length >= BLOCKS_AT_ONCE * BLOCK
+                if part is not None and (of_part != part or full):
+                    ids_now = np.concatenate(waiting)
+                    # Within a part, an unfinished block waits for more ids.
+                    cut = len(ids_now) if of_part != part else len(ids_now) // BLOCK * BLOCK
+                    later = [s for s in starts if s[0] >= cut]
+                    starts = [s for s in starts if s[0] < cut]
+                    yield coded(ids_now[:cut])
+                    block = 0 if of_part != part else block + cut // BLOCK
+                    waiting, length = [ids_now[cut:]], len(ids_now) - cut
+                    starts = [(s[0] - cut, *s[1:]) for s in later]
+                part = of_part
+                found = np.append(np.frombuffer(ids, "<u2"), np.uint16(END))
+                starts.append((length, None if doc_id is pd.NA else doc_id, len(found)))
+                waiting.append(found)
+                length += len(found)
         if length:
             yield coded(np.concatenate(waiting))
 
-    dealt.mapInPandas(encode, BLOCK_ROW).write.parquet(path)
+    map_frames(dealt, encode, BLOCK_ROW, frame_bytes=4 << 20).write.parquet(path)
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -111,8 +109,8 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                             at, crc = at + count, 0
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (blocks.repartitionById(max(starts, default=0) + 1, "part").sortWithinPartitions("part", "block")
-            .mapInPandas(decode, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    return map_frames(blocks.repartitionById(max(starts, default=0) + 1, "part").sortWithinPartitions("part", "block"),
+                      decode, "doc_id long, start long, n_tokens long, ids_crc32 long", frame_bytes=64 << 20)
 
 
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import read_table, utf8_bytes, written
+from .tables import map_frames, read_table, utf8_bytes, written
 
 CIRCLE = 1 << 20
 #: The chance that a pair exactly at the threshold shares no band: one in about 1.4 million.
@@ -97,8 +97,8 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: n_shingles, a digest of its set, band keys and the low byte of each coordinate."""
     bands, band_rows = band_shape(percent)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in frames:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(text, width)
@@ -110,8 +110,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     rows.append((doc_id, 0, None, None, None))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary")
+    return map_frames(docs.select("doc_id", "text"), sign, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,7 +186,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     or more are linked; a component's document with the smallest id is kept.
     Equal sets are compared once.  Texts without words are linked with nothing
     and kept.  Rows that share an id count as copies of each other where their
-    sets are equal.  An empty table gives an empty result.
+    sets are equal, and all of them are kept if one is.  A row without an id
+    belongs to the documents with the same set and is kept if none has an id.
+    Other columns are not read.  An empty table gives an empty result.
     """
     signed = written(signatures(docs, width, percent), "signatures")
     classes = written(signed.where("digest is not null").groupBy("digest").agg(
@@ -202,7 +203,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             yield pd.DataFrame({"node": batch["doc_id"], "hashes": [shingles(t, width).tobytes() for t in batch["text"]]})
 
     nodes = written(members.select(F.col("node").alias("doc_id")).distinct(), "band-nodes")
-    sets = written(docs.select("doc_id", "text").join(nodes, "doc_id").mapInPandas(sets_of, "node long, hashes binary")
+    sets = written(map_frames(docs.select("doc_id", "text").join(nodes, "doc_id"), sets_of, "node long, hashes binary")
                    .groupBy("node").agg(F.max("hashes").alias("hashes")), "shingle-sets")
     stars = written(verified(members.where("node > head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(),
                              sets, percent), "star-links")
@@ -217,7 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                   .select("digest", F.coalesce("component", "node").alias("component_id")))
     component = F.coalesce("component_id", "doc_id")
     return (signed.select("doc_id", "n_shingles", "digest").join(written(components, "components"), "digest", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
+            .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), component.isNull()).alias("kept")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import ordered_parts, read_table, shuffle_parts, written
+from .tables import map_frames, ordered_parts, read_table, shuffle_parts, written
 from .tokens import LOWER_WORDS, tokenizer_file, word_tokenizer
 
 DIMENSIONS = 3
@@ -78,15 +78,13 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048) -> DataFrame:
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                some = batch.iloc[start:start + 1000]
-                ids = [np.append(np.frombuffer(found, "<u2"), np.uint16(END)) for found in tokenizer.encode(some["text"].tolist())]
-                mixed = np.array([xxhash.xxh3_64_intdigest(repr(d).encode()) & 0xFFFF for d in some["doc_id"].tolist()], np.int64)
-                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "place": curve_places(ids) << 16 | mixed,
-                                    "n_tokens": [len(found) for found in ids], "ids": [found.tobytes() for found in ids]})
-
-    encoded = written(docs.select("doc_id", "text").mapInPandas(
-        tokenize, "doc_id long, place long, n_tokens long, ids binary"), "packing-tokens")
+            ids = [np.append(np.frombuffer(found, "<u2"), np.uint16(END)) for found in tokenizer.encode(batch["text"].tolist())]
+            mixed = np.array([xxhash.xxh3_64_intdigest(repr(d).encode()) & 0xFFFF for d in batch["doc_id"].tolist()], np.int64)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "place": curve_places(ids) << 16 | mixed,
+                                "n_tokens": [len(found) for found in ids], "ids": [found.tobytes() for found in ids]})
+
+    encoded = written(map_frames(docs.select("doc_id", "text"), tokenize, "doc_id long, place long, n_tokens long, ids binary",
+                                 frame_bytes=4 << 20), "packing-tokens")
     numbered, parts = ordered_parts(encoded, "place", "part", shuffle_parts(spark))
     starts, total = {}, 0
     for row in sorted(numbered.groupBy("part").agg(F.sum("n_tokens").alias("n")).collect(), key=lambda r: r["part"]):
@@ -109,9 +107,9 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048) -> DataFrame:
                     done, at = done + size, at + size
             yield pd.DataFrame(pieces, columns=PIECE)
 
-    return (numbered.select("doc_id", "part", "place", "ids").repartitionById(parts, "part")
-            .sortWithinPartitions("part", "place", "doc_id", "ids").select("doc_id", "part", "ids")
-            .mapInPandas(cut, ", ".join(f"{name} long" for name in PIECE)))
+    return map_frames(numbered.select("doc_id", "part", "place", "ids").repartitionById(parts, "part")
+                      .sortWithinPartitions("part", "place", "doc_id", "ids").select("doc_id", "part", "ids"),
+                      cut, ", ".join(f"{name} long" for name in PIECE))
 
 
 PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, utf8_bytes, written
+from .tables import map_frames, read_table, utf8_bytes, written
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -58,16 +58,17 @@ def count_rules(text: str | None) -> tuple[int, ...]:
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the COUNTS of every whole text."""
+    """doc_id, ``text_hash`` and the COUNTS of every whole text."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = pd.DataFrame([count_rules(text) for text in batch["text"]], columns=COUNTS, dtype="int64")
-            found.insert(0, "doc_id", batch["doc_id"].to_numpy())
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = pd.DataFrame([count_rules(text) for text in frame["text"]], columns=COUNTS, dtype="int64")
+            for name in ("text_hash", "doc_id"):
+                found.insert(0, name, frame[name].array)
             yield found
 
-    return docs.select("doc_id", "text").mapInPandas(
-        count, ", ".join(["doc_id long", *(f"{name} long" for name in COUNTS)]))
+    return map_frames(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), count,
+                      ", ".join(f"{name} long" for name in ["doc_id", "text_hash", *COUNTS]))
 
 
 def features(stats: pd.DataFrame) -> np.ndarray:
@@ -154,14 +155,15 @@ def calibrated(histogram: pd.DataFrame, bins: int, clean_cost: float) -> float:
 
 def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_384, clean_cost: float = 10.0,
                   bins: int = 1000) -> DataFrame:
-    """doc_id, the COUNTS, ``base_failed``, ``score`` and ``kept`` for every document.
+    """doc_id, ``text_hash`` (xxhash64), the COUNTS, ``base_failed``, ``score`` and ``kept`` for every document.
 
     The forest takes the documents labelled good as usual (all, where none
     is), at most ``sample_rows`` with the lowest hashes of their ids, and cuts
     within the range of all documents; the threshold uses every labelled
     document that the plain rules leave.  Null and empty texts have no words
-    and fail.  Rows with equal ids are judged one by one.  An empty table gives
-    an empty result.
+    and fail.  A verdict depends on the text alone: rows with equal or no ids
+    are judged one by one, and equal texts alike.  Other columns are not read.
+    An empty table gives an empty result.
     """
     spark = docs.sparkSession
     base_failed = ((F.col("n_words") < LEAST_WORDS)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, utf8_bytes, written
+from .tables import map_frames, read_table, utf8_bytes, written
 
 BUCKETS = 1 << 18
 
@@ -47,7 +47,7 @@ def ngram_counts(docs: DataFrame, wanted: set[int]) -> np.ndarray:
         yield pd.DataFrame({"bucket": seen, "raw": totals[0, seen], "target": totals[1, seen]})
 
     counts = np.zeros((2, BUCKETS))
-    sums = (docs.select("doc_id", "text").mapInPandas(count, "bucket long, raw long, target long")
+    sums = (map_frames(docs.select("doc_id", "text"), count, "bucket long, raw long, target long")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
     counts[:, sums["bucket"].to_numpy(int)] = sums[["raw", "target"]].to_numpy().T
     return counts
@@ -119,7 +119,7 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, tar
                 float(ratios.value[ngram_buckets(text)].sum()) for text in batch["text"]]})
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12).cast("double") + 0.5) / float(1 << 52)
-    scores = written(docs.select("doc_id", "text").mapInPandas(weigh, "doc_id long, log_weight double")
+    scores = written(map_frames(docs.select("doc_id", "text"), weigh, "doc_id long, log_weight double")
                      .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))), "importance")
     return highest(scores, "draw", math.ceil(share * scores.count()), ["doc_id"])
 

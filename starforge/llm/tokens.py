@@ -31,11 +31,11 @@ class WordTokenizer:
     """Encodes texts piece by piece and remembers the ids of pieces seen.
 
     Corpora repeat their words, so most pieces cost one dictionary lookup.
-    ``remembered`` bounds the memory of a task; the memory starts afresh when
-    it is full, which changes the speed only.
+    ``remembered`` bounds the bytes of these pieces and their ids in a task;
+    the memory starts afresh when it is full, which changes the speed only.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 64 << 20):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -43,6 +43,7 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _ids(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -74,11 +75,14 @@ class WordTokenizer:
                     last = end
         for piece in ended:
             self.known[piece] = self.known[piece[:-1]] + self.known["\0" + piece[-1]]
+        # Besides its text, a piece takes about 200 bytes: two objects' heads and its place in the table.
+        self.held += sum(200 + 3 * len(piece) for piece in new)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 16-bit integers."""
-        if len(self.known) > self.remembered:
+        if self.held > self.remembered:
             self.known.clear()
+            self.held = 0
         cut = [cut_words(text or "") for text in texts]
         self._learn(set().union(*cut))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
