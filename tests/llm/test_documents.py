@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.fingerprints import fingerprint_with_edits, shown, within_radius
 from starforge.llm.lines import LINE_END, common_passages, cut_lines, line_runs, remove_repeated_lines
-from starforge.llm.mixing import mix_sources, mixed_documents
+from starforge.llm.mixing import _random, mix_sources, mixed_documents
 from starforge.llm.neardup import band_keys, band_shape, near_duplicates, signature
 from starforge.llm.quality import count_rules, judge_quality
 from starforge.llm.selection import highest, resample
@@ -108,6 +108,30 @@ def test_mix_meets_targets(spark):
     assert mixed_documents(docs).count() == sum(r["mix_copies"] for r in rows)
 
 
+def test_mix_takes_the_documents_of_a_plain_ranking(spark):
+    draw = random.Random(9)
+    texts = [" ".join(["w"] * draw.choice([1, 3, 9, 40, 300])) for _ in range(900)]
+    docs = documents(spark, texts, ["a"] * 6 + ["b", "c"])
+    rows = mix_sources(docs).collect()
+    uniform = {r["doc_id"]: r["u"] for r in docs.select("doc_id", _random(["doc_id", "text"], 11).alias("u")).collect()}
+    for source in "abc":
+        own = [r for r in rows if r["source"] == source]
+        target = own[0]["mix_target"]
+        low, high = 0.0, 10.0
+        for _ in range(200):  # expected copies are proportional to the length's binary digits and stop at 3
+            factor = (low + high) / 2
+            total = sum(r["mix_size"] * min(3, factor * r["mix_size"].bit_length()) for r in own)
+            low, high = (factor, high) if total < target else (low, factor)
+        copies = {r["doc_id"]: min(3, high * r["mix_size"].bit_length()) for r in own}
+        odds = lambda p: p / (1 - p)
+        chances = [r for r in own if 1e-9 < copies[r["doc_id"]] % 1 < 1 - 1e-9]
+        chances.sort(key=lambda r: odds(uniform[r["doc_id"]]) / odds(copies[r["doc_id"]] % 1))
+        more = [r["mix_copies"] > int(copies[r["doc_id"]]) for r in chances]
+        assert more == sorted(more, reverse=True)
+        assert abs(sum(r["mix_size"] * r["mix_copies"] for r in own) - target) <= 300
+    assert len({r["mix_copies"] for r in rows if r["source"] == "a"}) > 1
+
+
 def test_repeated_words_equal_a_plain_count():
     draw = random.Random(4)
     for _ in range(60):
