@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, source folder), with ``docs`` as its
 predecessor wrote them, and all but the last return the columns of documents.
+Columns beyond doc_id, text and source stay as they are, whatever their names
+(but for names that begin with two underscores).
 """
 
 from __future__ import annotations
@@ -18,27 +20,31 @@ from starforge.llm.tables import read_table, written
 from starforge.llm.tokens import LOWER_WORDS, tokenizer_file
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents with a verdict ``kept``."""
-    ids = written(verdicts.where("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept")
-    return docs.join(ids, F.col("doc_id") == F.col("kept_id"), "left_semi")
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that break the quality rules."""
-    return _kept(docs, judge_quality(docs, read_table(spark, folder, "labels")))
+    """Drop documents that break the quality rules; rows without an id are judged like others."""
+    kept = written(judge_quality(docs, read_table(spark, folder, "labels")).where("kept").select(
+        F.col("doc_id").alias("__kept_doc"), F.col("text_hash").alias("__kept_text")).distinct(), "kept-texts")
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_doc"))
+                     & (F.xxhash64("text") == F.col("__kept_text")), "left_semi")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents left empty by it go."""
-    cut = remove_repeated_lines(docs)
-    return cut.where((F.col("removed_lines") == 0) | (F.trim("text", F.lit(" \t\r\n")) != "")).select(
+    cut = remove_repeated_lines(docs, count="__cut_count")
+    return cut.where((F.col("__cut_count") == 0) | (F.trim("text", F.lit(" \t\r\n")) != "")).select(
         *[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _kept(docs, near_duplicates(docs))
+    """Keep one document of each group of near copies.
+
+    Rows are numbered first, so that exact copies under one id, or without
+    any, count as copies, too.
+    """
+    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    kept = written(near_duplicates(numbered.select(F.col("__row").alias("doc_id"), "text")).where("kept")
+                   .select(F.col("doc_id").alias("__kept_row")), "kept-rows")
+    return numbered.join(kept, F.col("__row") == F.col("__kept_row"), "left_semi").drop("__row")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
