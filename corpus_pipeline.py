@@ -38,13 +38,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies.
 
-    Rows are numbered first, so that exact copies under one id, or without
-    any, count as copies, too.
+    A row is known by the hash of its id and text, so rows that share an id,
+    or have none, are told apart, and of repeated rows one stays.
     """
-    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    kept = written(near_duplicates(numbered.select(F.col("__row").alias("doc_id"), "text")).where("kept")
-                   .select(F.col("doc_id").alias("__kept_row")), "kept-rows")
-    return numbered.join(kept, F.col("__row") == F.col("__kept_row"), "left_semi").drop("__row")
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+    kept = written(near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text")).where("kept")
+                   .select(F.col("doc_id").alias("__kept_key")).distinct(), "kept-keys")
+    return keyed.join(kept, F.col("__key") == F.col("__kept_key"), "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_line_dedup_drops_only_texts_that_it_empties(spark, folder):
 
 def test_near_dedup_keeps_one_of_each_group(spark, folder):
     near = text(1).rsplit(" ", 1)[0] + " other"
-    docs = rows(spark, [(1, text(1)), (1, text(1)), (2, near), (None, text(1)), (None, text(3)), (None, text(3)), (4, ""), (5, None), (4, text(5))])
+    docs = rows(spark, [(1, text(1)), (1, text(1)), (2, near), (None, text(1)), (None, text(3)), (None, text(3)), (4, ""), (5, None), (4, text(5)), (5, None)])
     found = corpus_pipeline.near_dedup(spark, docs, folder)
     assert found.columns == docs.columns
     kept = pairs_of(found)
