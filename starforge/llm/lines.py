@@ -3,8 +3,8 @@
 Documents that share a passage are aligned: of the lines that both have once,
 patience diff keeps the longest run in the same order, and every passage that
 grows around these lines is deleted from the later document.
-A line ends at a line feed or at the end of a sentence, so passages inside
-paragraphs count too.
+A line ends at a line feed or at the end of a sentence or clause, so passages
+inside paragraphs count too, and a changed word costs only its clause.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from .tables import join_counted, map_frames, read_table, written
 
 #: Between lines; each keeps the line feed or space that ends it.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+LINE_END = r"(?<=\n)|(?<=[.!?,;:] )"
 #: Weighs a line's hash by its place in a run; odd, so that it can be divided out.
 PLACE = 0x9E3779B97F4A7C15
 
@@ -32,7 +32,7 @@ def cut_lines(text: bytes) -> list[bytes]:
     """The lines of a UTF-8 text, cut where LINE_END matches."""
     if b"\0" in text:
         return re.split(LINE_END.encode(), text)
-    for end in (b"\n", b". ", b"! ", b"? "):
+    for end in (b"\n", b". ", b"! ", b"? ", b", ", b"; ", b": "):
         text = text.replace(end, end + b"\0")
     return text.split(b"\0")
 
