@@ -62,7 +62,10 @@ def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
 
 
 def page_words(pages: DataFrame) -> DataFrame:
-    """Counts of the words in all pages' visible text: (word, n)."""
+    """Counts of the words in all pages' visible text: (word, n).
+
+    Words of more than LONGEST_WORD letters are never parts of a split name and do not count.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: Counter[str] = Counter()
