@@ -6,6 +6,7 @@
   Stores given to the table-writing streams should keep only a few of their
   own versions (``TableStore(keep_own_versions=2)``), since every micro-batch
   writes a new version.
+* ``unique_sales_stream``: the same without lines that were sent before.
 * ``daily_sales_stream``: running totals per order date, with late lines.  The aggregate
   state holds one row per calendar day (bounded by the calendar, not by the
   data), so lines dated long before their neighbours still count; there is no
@@ -76,6 +77,20 @@ def silver_sales_stream(raw: DataFrame, out_path: str, checkpoint: str,
     return _start(writer, available_now)
 
 
+def unique_sales_stream(raw: DataFrame, out_path: str, checkpoint: str,
+                        as_of: str = AS_OF_DEFAULT, available_now: bool = True) -> StreamingQuery:
+    """Append cleaned order lines to a Parquet folder, each distinct raw line once.
+
+    A line may be repeated after any time, so the state keeps all lines seen
+    and no watermark ends them.  Sessions with a large extract should keep
+    state on disk (``spark.sql.streaming.stateStore.providerClass`` set to
+    Spark's RocksDB provider).
+    """
+    writer = (clean_sales(raw.dropDuplicates(), as_of).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out_path))
+    return _start(writer, available_now)
+
+
 def daily_totals(cleaned: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Totals per order date, and how many of the lines are late.
 
@@ -164,6 +179,14 @@ def stream_silver_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF
     return spark.read.parquet(out)
 
 
+def stream_unique_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    base = _folder(spark, "stream-unique-sales")
+    out = os.path.join(base, "out")
+    _run(unique_sales_stream(table_stream(spark, source_dir, "crm_sales_details"),
+                             out, os.path.join(base, "checkpoint"), as_of))
+    return spark.read.parquet(out)
+
+
 def stream_daily_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     base = _folder(spark, "stream-daily-sales")
     store = TableStore(spark, os.path.join(base, "warehouse"), keep_own_versions=2)
@@ -198,3 +221,6 @@ SELECT sls_order_dt AS order_date, count(*) AS line_count,
        count(*) FILTER (WHERE received - sls_order_dt > 1) AS late_lines
 FROM s LEFT JOIN a ON upper(trim(sls_ord_num, ' ')) = ord GROUP BY 1
 """
+
+# Distinct raw lines, cleaned.
+UNIQUE_SALES_SQL = f"WITH crm_sales_details AS (SELECT DISTINCT * FROM main.crm_sales_details) {SILVER_SALES_SQL}"

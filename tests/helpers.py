@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
-          "erp_loc_a101", "erp_px_cat_g1v2", "landing_lines", "sales_arrivals")
+          "erp_loc_a101", "erp_px_cat_g1v2", "landing_lines", "sales_arrivals", "events")
 
 
 def run_duckdb(sql: str, source_dir: str) -> pd.DataFrame:
