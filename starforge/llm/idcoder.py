@@ -2,12 +2,13 @@
 
 Three predictions of the next id are mixed: the id that last followed the two
 ids before (order 2), the one that last followed the id before (order 1), and
-an adaptive distribution over size classes of ids (order 0).  How often each
-prediction has been right lately decides its share of the coding range.
+how often each id occurs (order 0).  How often the first two have been right
+lately decides their shares of the coding range; the rest goes to order 0.
 
-Every block of BLOCK ids starts from the same fresh model and carries a
-checksum, so blocks decode alone.  Numpy codes many blocks side by side, one
-id of each at a time.
+Every block starts from the same fresh model and carries a
+checksum, so blocks decode alone.  Blocks that are coded together share the
+table of order 0, ``id_shares``.  Numpy codes many blocks side by side, one id
+of each at a time.
 
 A block is: the number of ids and their CRC-32 (two little-endian 32-bit
 integers), then the range coder's output as big-endian 16-bit words.
@@ -17,76 +18,85 @@ from __future__ import annotations
 
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
 BLOCK = 4096
-CLASSES = 17  # ids by their number of binary digits, 0 to 16
 ORDER1, ORDER2 = 1 << 10, 1 << 11
+#: Orders share 2**12 parts of the range; order 0 divides its own by 2**20 among the ids.
+ORDERS, IDS = 12, 20
 U = np.uint64
 FULL = U(2 ** 64 - 1)
 #: A step divides the range into 2**32 parts, so it never shrinks below 2**40.
 PARTS, LEAST = U(32), U(1 << 40)
 
 
+def id_shares(counts: np.ndarray) -> np.ndarray:
+    """Each id's share of order 0, in parts of 2**IDS, by its count; ids that occur have one part at least."""
+    counts = counts.astype(np.int64)
+    free = (1 << IDS) - np.count_nonzero(counts)
+    return (counts > 0) + counts * free // max(int(counts.sum()), 1)
+
+
+@lru_cache(maxsize=1)
+def rank_shares() -> np.ndarray:
+    """Shares for ids of unknown frequency: vocabularies list frequent pieces first."""
+    return id_shares((1 << 32) // (np.arange(1 << 16) + 256))
+
+
 class _Coder:
     """Ranges and predictions of many blocks at once; encoder and decoder keep equal ones."""
 
-    def __init__(self, lanes: int):
+    def __init__(self, lanes: int, shares: np.ndarray):
         self.rows = np.arange(lanes)
         self.low, self.span = np.zeros(lanes, U), np.full(lanes, FULL)
-        self.seen = [np.zeros(lanes * ORDER1, np.uint16), np.zeros(lanes * ORDER2, np.uint16)]
-        self.trust = [np.zeros(lanes * ORDER1, np.uint8), np.zeros(lanes * ORDER2, np.uint8)]
+        self.shares, self.starts = shares, np.cumsum(shares) - shares
+        # The id that followed a context last, times 8, plus how far it is trusted.
+        self.seen = [np.zeros(lanes * ORDER1, np.int32), np.zeros(lanes * ORDER2, np.int32)]
+        self.first_seen = [self.rows * ORDER1, self.rows * ORDER2]
         # Chance of a hit for each order and level of trust, of 65536.
         self.hits = [np.full(lanes * 8, 8192, np.int64), np.full(lanes * 8, 8192, np.int64)]
-        self.counts = np.ones((lanes, CLASSES), np.int64)
-        self.before = np.zeros(lanes, np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.steps = 0
+        self.first_hit = self.rows * 8
+        self.before = self.last = np.zeros(lanes, np.int64)
 
     def predict(self) -> None:
         """Look up the guesses and the shares of the three orders."""
-        if self.steps % 32 == 0 or self.steps in (2, 4, 8, 16):
-            sums = np.cumsum(self.counts, axis=1)
-            shares = sums * (1024 - CLASSES) // sums[:, -1:] + np.arange(1, CLASSES + 1)
-            self.borders = np.concatenate([np.zeros((len(sums), 1), np.int64), shares], axis=1)
-            if self.steps % 256 == 0:
-                self.counts = (self.counts + 1) >> 1
-        self.steps += 1
         hashed = self.last * 40503
-        self.at = [self.rows * ORDER1 + (hashed >> 6 & ORDER1 - 1),
-                   self.rows * ORDER2 + (hashed + self.before * 25173 >> 5 & ORDER2 - 1)]
-        self.guess = [seen[at] for seen, at in zip(self.seen, self.at)]
-        self.known = [trust[at] for trust, at in zip(self.trust, self.at)]
-        self.level = [self.rows * 8 + known for known in self.known]
-        self.second = self.hits[1][self.level[1]]
-        first = (65536 - self.second) * self.hits[0][self.level[0]] >> 16
+        self.at = [self.first_seen[0] + (hashed >> 6 & ORDER1 - 1),
+                   self.first_seen[1] + (hashed + self.before * 25173 >> 5 & ORDER2 - 1)]
+        self.entry = [seen.take(at) for seen, at in zip(self.seen, self.at)]
+        self.guess = [entry >> 3 for entry in self.entry]
+        self.level = [self.first_hit + (entry & 7) for entry in self.entry]
+        self.chance = [hits.take(level) for hits, level in zip(self.hits, self.level)]
+        self.second = self.chance[1] >> 16 - ORDERS
         # A guess that both orders share needs one place only.
-        self.first = first * (self.guess[0] != self.guess[1])
+        self.first = ((1 << ORDERS) - self.second) * self.chance[0] * (self.guess[0] != self.guess[1]) >> 16
         self.taken = self.second + self.first
-        self.plain = 65536 - self.taken
+        self.plain = (1 << ORDERS) - self.taken
 
-    def place(self, ids: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def place(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where ``ids`` lie in the range and how much of it they have, in parts."""
-        at = self.rows * (CLASSES + 1) + kinds
-        borders = self.borders.ravel()
-        start, end = borders[at], borders[at + 1]
-        digits = np.maximum(kinds - 1, 0)
-        size = self.plain * (end - start) << 6 >> digits
-        start = (self.taken << 16) + (self.plain * start << 6) + (ids - (1 << kinds >> 1)) * size
-        by_first, by_second = (self.guess[0] == ids) & (self.first > 0), self.guess[1] == ids
-        start = np.where(by_second, 0, np.where(by_first, self.second << 16, start))
-        return start, np.where(by_second, self.second << 16, np.where(by_first, self.first << 16, size))
-
-    def learn(self, ids: np.ndarray, kinds: np.ndarray) -> None:
+        self.right = [guess == ids for guess in self.guess]
+        start = (self.taken << IDS) + self.plain * self.starts.take(ids)
+        size = self.plain * self.shares.take(ids)
+        by_first = self.right[0] & (self.first > 0)
+        np.copyto(start, self.second << IDS, where=by_first)
+        np.copyto(size, self.first << IDS, where=by_first)
+        np.copyto(start, 0, where=self.right[1])
+        np.copyto(size, self.second << IDS, where=self.right[1])
+        return start, size
+
+    def learn(self, ids: np.ndarray) -> None:
+        """Take in the ids last placed."""
+        fresh = ids << 3
         for order in (0, 1):
-            right = self.guess[order] == ids
-            at, level, known = self.at[order], self.level[order], self.known[order]
-            chance = self.hits[order][level]
-            self.hits[order][level] = chance + (right * 47744 + 256 - chance >> 5)
-            self.trust[order][at] = np.where(right, np.minimum(known + 1, 7), known >> 1)
-            self.seen[order][at] = np.where(known < 2, ids, self.guess[order])
-        self.counts.ravel()[self.rows * CLASSES + kinds] += 16
+            right, entry, chance = self.right[order], self.entry[order], self.chance[order]
+            self.hits[order][self.level[order]] = chance + (right * 62000 + 256 - chance >> 5)
+            known = entry & 7
+            # A right guess gains trust; a wrong one loses half of it, or its place if it had little.
+            wrong = np.where(known < 2, fresh, entry - known + (known >> 1))
+            self.seen[order][self.at[order]] = np.where(right, entry + (known < 7), wrong)
         self.before, self.last = self.last, ids
 
     def narrow(self, start: np.ndarray, size: np.ndarray, shift) -> None:
@@ -108,34 +118,36 @@ class _Coder:
             self.low[rows], self.span[rows] = low, span
 
 
-def _digits(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float32))[1].astype(np.int64)
-
-
-def _encode(ids: np.ndarray) -> list[bytes]:
-    """Code the rows of ``ids``, one block each."""
+def _encode(ids: np.ndarray, last: int, shares: np.ndarray) -> list[bytes]:
+    """Code the rows of ``ids``, one block each; of the last row, the first ``last`` ids count."""
     lanes, length = ids.shape
-    coder = _Coder(lanes)
+    coder = _Coder(lanes, shares)
     out, used = np.zeros((lanes, 3 * length + 8), np.uint16), np.zeros(lanes, np.int64)
 
     def emit(rows):
         out[rows, used[rows]] = coder.low[rows] >> U(48)
         used[rows] += 1
 
-    for column in ids.T.astype(np.int64):
+    for step, column in enumerate(np.ascontiguousarray(ids.T).astype(np.int64)):
+        if step == last:  # the decoder has read four words ahead by then
+            end = used[-1] + 4
         coder.predict()
-        kinds = _digits(column)
-        coder.narrow(*coder.place(column, kinds), emit)
-        coder.learn(column, kinds)
+        coder.narrow(*coder.place(column), emit)
+        coder.learn(column)
     for _ in range(4):
         emit(coder.rows)
         coder.low <<= U(16)
+    if last < length:
+        used[-1] = end
     return [row[:count].astype(">u2").tobytes() for row, count in zip(out, used)]
 
 
-def _decode(coded: list[bytes], length: int) -> np.ndarray:
+def _decode(coded: list[bytes], length: int, shares: np.ndarray) -> np.ndarray:
     lanes = len(coded)
-    coder = _Coder(lanes)
+    coder = _Coder(lanes, shares)
+    # Which id has each part of order 0; parts that no id has can only come from damage.
+    owner = np.zeros(1 << IDS, np.int64)
+    owner[:shares.sum()] = np.repeat(np.arange(len(shares)), shares)
     words = np.zeros((lanes, max(map(len, coded)) // 2 + 8), np.uint16)
     for row, block in enumerate(coded):
         words[row, :len(block) // 2] = np.frombuffer(block[:len(block) // 2 * 2], ">u2")
@@ -151,38 +163,39 @@ def _decode(coded: list[bytes], length: int) -> np.ndarray:
     for step in range(length):
         coder.predict()
         place = ((value - coder.low) // (coder.span >> PARTS)).astype(np.int64)
-        inner = np.maximum(place - (coder.taken << 16), 0)
-        kinds = (coder.borders[:, 1:-1] <= (inner // (coder.plain << 6))[:, None]).sum(axis=1)
-        borders = coder.borders.ravel()
-        at = coder.rows * (CLASSES + 1) + kinds
-        size = coder.plain * (borders[at + 1] - borders[at]) << 6 >> np.maximum(kinds - 1, 0)
-        column = (1 << kinds >> 1) + (inner - (coder.plain * borders[at] << 6)) // size
-        column = np.where(place < coder.second << 16, coder.guess[1],
-                          np.where(place < coder.taken << 16, coder.guess[0], column)).astype(np.int64) & 0xFFFF
-        kinds = _digits(column)
-        coder.narrow(*coder.place(column, kinds), take)
+        column = owner.take((place - (coder.taken << IDS)) // coder.plain, mode="clip")
+        np.copyto(column, coder.guess[0], where=place < coder.taken << IDS)
+        np.copyto(column, coder.guess[1], where=place < coder.second << IDS)
+        coder.narrow(*coder.place(column), take)
         ids[step] = column
-        coder.learn(column, kinds)
+        coder.learn(column)
     return ids.T
 
 
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Cut ``ids`` (unsigned 16-bit) into blocks and code them; the last may be shorter."""
-    whole = len(ids) // BLOCK * BLOCK
-    coded = _encode(ids[:whole].reshape(-1, BLOCK)) if whole else []
-    coded += _encode(ids[None, whole:]) if whole < len(ids) else []
+def encode_blocks(ids: np.ndarray, shares: np.ndarray | None = None, size: int = BLOCK) -> list[bytes]:
+    """Cut ``ids`` (unsigned 16-bit) into blocks of ``size`` and code them; the last may be shorter.
+
+    ``shares`` (from ``id_shares``) must cover all ids; the default does.
+    """
+    if not len(ids):
+        return []
+    size = min(size, len(ids))
+    missing = -len(ids) % size
+    whole = np.concatenate([ids, np.repeat(ids[-1:], missing)]).reshape(-1, size)
+    coded = _encode(whole, size - missing, rank_shares() if shares is None else shares)
     return [struct.pack("<II", len(part), zlib.crc32(part.tobytes())) + block
-            for part, block in zip((ids[at:at + BLOCK] for at in range(0, len(ids), BLOCK)), coded)]
+            for part, block in zip((ids[at:at + size] for at in range(0, len(ids), size)), coded)]
 
 
-def decode_blocks(blocks: list[bytes]) -> list[np.ndarray]:
-    """The ids of every block; a damaged block raises ValueError."""
+def decode_blocks(blocks: list[bytes], shares: np.ndarray | None = None) -> list[np.ndarray]:
+    """The ids of every block, by the shares they were coded with; a damaged block raises ValueError."""
+    if not blocks:
+        return []
     heads = [struct.unpack_from("<II", block) for block in blocks]
-    found: list = [None] * len(blocks)
-    for length in {count for count, _ in heads}:
-        rows = [at for at, (count, _) in enumerate(heads) if count == length]
-        for at, ids in zip(rows, _decode([blocks[at][8:] for at in rows], length)):
-            found[at] = np.ascontiguousarray(ids)
-            if zlib.crc32(found[at].tobytes()) != heads[at][1]:
-                raise ValueError(f"block {at} is damaged")
+    # Shorter blocks decode on into nothing; only their own ids are kept.
+    decoded = _decode([block[8:] for block in blocks], max(count for count, _ in heads), rank_shares() if shares is None else shares)
+    found = [np.ascontiguousarray(ids[:count]) for ids, (count, _) in zip(decoded, heads)]
+    for at, (ids, (_, checksum)) in enumerate(zip(found, heads)):
+        if zlib.crc32(ids.tobytes()) != checksum:
+            raise ValueError(f"block {at} is damaged")
     return found

@@ -2,7 +2,9 @@
 
 A dataset is a folder of Parquet files with one row for each block: ``part``
 and ``block`` order the rows, ``ids`` holds the coded ids, and ``docs`` lists
-the documents that start in the block with their numbers of ids.  Spark writes
+the documents that start in the block with their numbers of ids.  A row without
+ids comes before the blocks that were coded together; it holds how often each
+id occurs in them, which the coder needs.  Spark writes
 and commits the files, so the folder may lie in any store that Spark reaches.
 """
 
@@ -18,12 +20,13 @@ from pyspark.sql import functions as F
 
 from starforge.session import work_dir
 
-from .idcoder import BLOCK, decode_blocks, encode_blocks
+from .idcoder import decode_blocks, encode_blocks, id_shares
 from .tables import map_frames, ordered_parts, read_table, shuffle_parts
 from .tokens import BYTE_LEVEL, tokenizer_file, word_tokenizer
 
 END = 2
-BLOCKS_AT_ONCE = 2048
+#: Ids in a block, and blocks that are coded together.  More and shorter blocks are faster.
+BLOCK, BLOCKS_AT_ONCE = 1024, 4096
 BLOCK_ROW = "part int, block long, n_ids long, ids binary, docs array<struct<doc_id:long,n_tokens:long>>"
 
 
@@ -43,13 +46,14 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str) -> None:
 
         def coded(ids: np.ndarray) -> pd.DataFrame:
             """Rows for ``ids``, with the documents of ``starts`` that begin in them."""
-            blocks = encode_blocks(ids)
+            shares = id_shares(np.bincount(ids, minlength=1 << 16))
+            blocks = encode_blocks(ids, shares, BLOCK)
             begun: list[list] = [[] for _ in blocks]
             for at, doc_id, count in starts:
                 begun[at // BLOCK].append({"doc_id": doc_id, "n_tokens": count})
-            return pd.DataFrame({"part": part, "block": range(block, block + len(blocks)),
-                                 "n_ids": [min(BLOCK, len(ids) - at) for at in range(0, len(ids), BLOCK)],
-                                 "ids": blocks, "docs": begun})
+            return pd.DataFrame({"part": part, "block": range(block, block + len(blocks) + 1),
+                                 "n_ids": [0] + [min(BLOCK, len(ids) - at) for at in range(0, len(ids), BLOCK)],
+                                 "ids": [zlib.compress(shares.astype("<u4").tobytes()), *blocks], "docs": [[], *begun]})
 
         length = 0
         for batch in batches:
@@ -62,7 +66,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str) -> None:
                     later = [s for s in starts if s[0] >= cut]
                     starts = [s for s in starts if s[0] < cut]
                     yield coded(ids_now[:cut])
-                    block = 0 if of_part != part else block + cut // BLOCK
+                    block = 0 if of_part != part else block + cut // BLOCK + 1
                     waiting, length = [ids_now[cut:]], len(ids_now) - cut
                     starts = [(s[0] - cut, *s[1:]) for s in later]
                 part = of_part
@@ -89,11 +93,15 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
         total += row["n"]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, at, crc, left, open_docs = None, 0, 0, 0, []
+        part, at, crc, left, open_docs, shares = None, 0, 0, 0, [], None
         for batch in batches:
-            for first in range(0, len(batch), BLOCKS_AT_ONCE):
-                some, rows = batch.iloc[first:first + BLOCKS_AT_ONCE], []
-                for of_part, ids, docs in zip(some["part"], decode_blocks(some["ids"].tolist()), some["docs"]):
+            tables = np.flatnonzero(batch["n_ids"] == 0).tolist()
+            for first, end in zip([0, *tables], [*tables, len(batch)]):
+                some, rows = batch.iloc[first:end], []
+                if first in tables and len(some):
+                    shares = np.frombuffer(zlib.decompress(some["ids"].iloc[0]), "<u4").astype(np.int64)
+                    some = some.iloc[1:]
+                for of_part, ids, docs in zip(some["part"], decode_blocks(some["ids"].tolist(), shares), some["docs"]):
                     if of_part != part:
                         part, at = of_part, starts[of_part]
                     open_docs += [(doc["doc_id"], doc["n_tokens"]) for doc in docs]
