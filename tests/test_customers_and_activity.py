@@ -95,6 +95,13 @@ def test_subtotals_tell_missing_values_from_totals(spark):
                    ("country,order_year", "Fr", None, 1, 1, 1, 0)}
 
 
+def test_subtotals_do_not_repeat_lines_for_every_subset(spark):
+    lines = spark.createDataFrame([("o1", 1, "Fr", 2024, 5)],
+                                  "order_number string, customer_key long, country string, order_year int, sales_amount int")
+    plan = sales_subtotals_from(lines, ["country", "order_year"])._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_bundles_match_counted_subsets(spark):
     draw = random.Random(2)
     orders = {f"o{i}": draw.sample("abcdefg", draw.randint(1, 6)) for i in range(60)}
