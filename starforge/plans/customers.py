@@ -15,7 +15,7 @@ from starforge.functions.text import fold, is_blank
 from starforge.operators.links import linked_groups
 from starforge.plans.silver import SILVER_CTES, customer_clean_columns, silver_frames
 from starforge.schemas import BRONZE, columns
-from starforge.session import work_dir
+from starforge.session import checkpoint_root, work_dir
 from starforge.sources.tables import read_source
 
 RECORD_KEY = ["cst_id", "cst_create_date"]
@@ -80,29 +80,48 @@ def _with_two_left_out(text: Column) -> Column:
         lambda second: F.xxhash64(without(without(text, first), second))))))
 
 
-def duplicate_customers_from(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+def _similar_names(named: DataFrame, crowd: int) -> DataFrame:
+    """Pairs (a, b) of ``first`` ids whose names are at most two edits apart on one birth date.
+
+    On a date with up to ``crowd`` names each is compared with the others, so
+    the work for a name is bounded.  On other dates, only names that share a
+    remainder are compared.  A name has a hundred remainders or more, which
+    Spark's size estimates do not foresee: they are spread over all tasks, and
+    the hint keeps them from being sent to every executor.
+    """
+    sizes = named.groupBy("bdate").agg(F.count(F.lit(1)).alias("names")).where("names > 1")
+    shared = named.join(sizes, "bdate")
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = (shared.where(F.col("names") > crowd).repartition(tasks, "bdate", "name")
+               .withColumn("rest", F.explode(_with_two_left_out(F.col("name")))))
+
+    def close(names: DataFrame, keys: list[str]) -> DataFrame:
+        other = names.select(*keys, F.col("name").alias("other_name"), F.col("first").alias("other"))
+        return (names.join(other, keys).where("name < other_name")
+                .where(F.levenshtein("name", "other_name", 2) >= 0).select(F.col("first").alias("a"), F.col("other").alias("b")))
+
+    return close(shared.where(F.col("names") <= crowd), ["bdate"]).union(close(crowded.hint("merge"), ["bdate", "rest"]))
+
+
+def duplicate_customers_from(customers: DataFrame, demographics: DataFrame, crowd: int = 1000) -> DataFrame:
     """Customers who share a birth date and nearly share a name with another, in groups.
 
     Names match if at most two inserted, deleted or replaced characters part
     them.  Two such names are equal once the right two characters, at most,
-    are left out of each; equal remainders thus find every match, and the
-    distance is then checked.  Customers of one name and birth date count as
-    one name, so a birth date that very many share compares only its distinct
-    similar names.  The work for a name grows with the square of its length.
+    are left out of each; where more than ``crowd`` names share a birth date,
+    equal remainders thus find every match, and the distance is then checked.
+    Customers of one name and birth date count as one name.
     """
     blank = is_blank("cst_firstname") & is_blank("cst_lastname")
     names = customers.where(~blank).select("cst_id", fold("cst_key").alias("number"), F.upper(F.concat(
         F.coalesce("cst_firstname", F.lit("")), F.lit(" "), F.coalesce("cst_lastname", F.lit("")))).alias("name"))
     born = demographics.where("bdate is not null").select(fold("cid").alias("number"), "bdate").distinct()
-    people = names.join(born, "number").select("cst_id", "bdate", "name")
+    checkpoint_root(customers.sparkSession)
+    people = names.join(born, "number").select("cst_id", "bdate", "name").checkpoint()
     # The smallest id of a name and birth date stands for all of them.
-    named = people.groupBy("bdate", "name").agg(F.min("cst_id").alias("first"))
-    keyed = named.withColumn("rest", F.explode(_with_two_left_out(F.col("name"))))
-    other = keyed.select("bdate", "rest", F.col("name").alias("other_name"), F.col("first").alias("other"))
-    similar = (keyed.join(other, ["bdate", "rest"]).where("name < other_name")
-               .where(F.levenshtein("name", "other_name", 2) >= 0).select(F.col("first").alias("a"), F.col("other").alias("b")))
+    named = people.groupBy("bdate", "name").agg(F.min("cst_id").alias("first")).checkpoint()
     same = people.join(named, ["bdate", "name"]).select(F.col("cst_id").alias("a"), F.col("first").alias("b"))
-    groups = linked_groups(similar.union(same))
+    groups = linked_groups(_similar_names(named, crowd).union(same))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return (customers.join(groups.join(sizes, "group_id"), F.col("cst_id") == F.col("id"))
             .select("cst_id", "group_id", "group_size", "cst_firstname", "cst_lastname"))

@@ -8,7 +8,7 @@ from collections import Counter
 from starforge.operators.links import linked_groups
 from starforge.plans.activity import (customers_between, daily_customer_sketches, open_orders_by_day_from, product_bundles_from,
                                       rolling_customers_from, sales_subtotals_from)
-from starforge.plans.customers import customer_versions, duplicate_customers_from, merge_customer_extract
+from starforge.plans.customers import _similar_names, customer_versions, duplicate_customers_from, merge_customer_extract
 from starforge.schemas import BRONZE
 from starforge.session import work_dir
 from starforge.streaming.sales import unique_sales_stream
@@ -67,6 +67,18 @@ def test_similar_names_match_like_all_pairs(spark):
     assert got == {i: (g, sizes[g]) for i, g in group.items() if sizes[g] > 1}
 
 
+def test_crowded_birth_dates_find_the_same_names_and_broadcast_no_remainders(spark):
+    draw = random.Random(8)
+    people = sorted({(DAY(2000, 1, 1 + i % 2), "".join(draw.choice("AB") for _ in range(draw.randint(3, 9)))) for i in range(120)})
+    named = spark.createDataFrame([(day, name, i) for i, (day, name) in enumerate(people)], "bdate date, name string, first long")
+    want = {frozenset((i, j)) for (i, a), (j, b) in itertools.combinations(enumerate(people), 2)
+            if a[0] == b[0] and _distance(a[1], b[1]) <= 2}
+    for crowd in (0, 1000):
+        assert {frozenset(r) for r in _similar_names(named, crowd).collect()} == want
+    plan = _similar_names(named, 0)._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin" in line and "rest" in line for line in plan.splitlines())
+
+
 def test_long_chains_form_one_group(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (200, 200)]
     got = {tuple(r) for r in linked_groups(spark.createDataFrame(links, "a long, b long")).collect()}
