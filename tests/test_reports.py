@@ -7,8 +7,8 @@ from starforge.plans.reports import (basket_pairs_from, category_monthly_yoy_fro
                                      customer_lifetime_summary_from, customer_rfm_scores_from, monthly_gross_profit_from,
                                      monthly_sales_trend_from, new_customers_by_month_from, order_summary_from, product_line_mix_from,
                                      product_margin_from, product_performance_from, repeat_purchase_rate_from,
-                                     running_customer_sales_from, sales_by_gender_marital_from, shipping_lead_times_from,
-                                     top_products_per_category_from, yearly_sales_growth_from)
+                                     running_customer_sales_from, sales_by_gender_marital_from, sales_by_product_number,
+                                     shipping_lead_times_from, top_products_per_category_from, yearly_sales_growth_from)
 from starforge.plans.gold import sales_by_year_country_category_from
 from starforge.plans.silver import clean_customers, clean_sales
 from starforge.schemas import BRONZE, SILVER, struct
@@ -165,6 +165,17 @@ def test_sales_by_dimension_attributes(spark):
     assert rows(product_line_mix_from(tables)) == {(2024, "Road", 37, 37 / 40), (2024, None, 3, 3 / 40)}
 
 
+def test_category_months_count_lines_for_every_customer_row_and_read_them_once(spark):
+    report = category_monthly_yoy_from(*sales_by_product_number(silver(spark)))
+    # Customer 1 has two rows in the dimension.
+    assert rows(report) == {("BIKES", day("2024-01-01"), 20, None, None), ("BIKES", day("2024-02-01"), 17, None, None),
+                            (None, day("2024-05-01"), 3, None, None)}
+    fact = spark.createDataFrame([("A", 1, 1, dt.date(2023, 5, 9), 1, 10)], FACT)
+    products = spark.createDataFrame([(1, "bikes")], "product_key long, category string")
+    plan = category_monthly_yoy_from(fact, products)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+
+
 def test_cleaned_sales_and_customers(spark):
     raw = lambda quantity, price, amount: ("O", "P", 1, 20240229, 20230229, 0, amount, quantity, price)
     cases = {(2, 5, 10): (10, 5), (2, 5, 11): (10, 5), (2, -5, None): (10, None), (2, None, 9): (9, 4), (2, 0, 9): (0, 4),
