@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from starforge.operators.links import linked_groups
+from starforge.plans import activity
 from starforge.plans.activity import (customers_between, daily_customer_sketches, open_orders_by_day_from, product_bundles_from,
                                       rolling_customers_from, sales_subtotals_from)
 from starforge.plans.customers import _similar_names, customer_versions, duplicate_customers_from, merge_customer_extract
@@ -126,6 +127,21 @@ def test_bundles_match_counted_subsets(spark):
     assert product_bundles_from(sales.limit(0)).collect() == []
 
 
+def test_bundles_take_more_tasks_for_more_orders(spark, monkeypatch):
+    asked = []
+
+    class Growth(activity.FPGrowth):
+        def __init__(self, **settings):
+            asked.append(settings["numPartitions"])
+            super().__init__(**settings)
+
+    monkeypatch.setattr(activity, "FPGrowth", Growth)
+    monkeypatch.setattr(activity, "ORDERS_PER_TASK", 2)
+    sales = spark.createDataFrame([(f"o{i}", p) for i in range(40) for p in "abc"], "sls_ord_num string, sls_prd_key string")
+    assert [tuple(r) for r in product_bundles_from(sales).collect()] == [(["A", "B", "C"], 3, 40)]
+    assert asked == [20]
+
+
 def test_rolling_customers_stay_near_the_exact_number(spark):
     draw = random.Random(4)
     bought = [(DAY(2024, 1, 1) + dt.timedelta(draw.choice([draw.randint(0, 30), draw.randint(60, 90)])), draw.randint(1, 4000))
