@@ -1,6 +1,8 @@
 """Physical plan properties: no Python in the data path, no shuffle where a
 plan is a projection, and filters and column pruning reaching the scans."""
 
+import re
+
 import pytest
 
 from starforge.plans import gold, integrity, quality, reports, silver
@@ -26,6 +28,13 @@ def test_no_python_in_the_data_path(spark, sf_small, query):
         assert node not in plan
 
 
+def test_date_comparison_is_short_enough_to_be_compiled(spark, sf_small):
+    """The JVM interprets methods of more than 8,000 bytes, which is several times slower."""
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = quality.check_sales_date_order(spark, sf_small)._jdf.queryExecution().explainString(mode)
+    assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(quality.check_product_cost(spark, sf_small))
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in plan
