@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from starforge.plans import gold, integrity, quality, reports, silver
+from starforge.plans import approx, gold, integrity, quality, reports, silver
 
 
 def _plan(df) -> str:
@@ -35,6 +35,12 @@ def test_date_comparison_is_short_enough_to_be_compiled(spark, sf_small):
     assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000
 
 
+@pytest.mark.parametrize("query", [gold.fact_sales, approx.sample_sales_by_category])
+def test_order_lines_find_their_keys_unsorted(spark, sf_small, query):
+    plan = _plan(query(spark, sf_small))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(quality.check_product_cost(spark, sf_small))
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in plan
