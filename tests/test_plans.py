@@ -1,11 +1,12 @@
 """Physical plan properties: no Python in the data path, no shuffle where a
 plan is a projection, and filters and column pruning reaching the scans."""
 
+import datetime as dt
 import re
 
 import pytest
 
-from starforge.plans import approx, gold, integrity, quality, reports, silver
+from starforge.plans import activity, approx, gold, integrity, quality, reports, segments, silver
 
 
 def _plan(df) -> str:
@@ -41,6 +42,16 @@ def test_order_lines_find_their_keys_unsorted(spark, sf_small, query):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def _fact(spark):
+    return spark.createDataFrame([("A", 1, dt.date(2024, 5, 1), "x", 3)],
+                                 "order_number string, customer_key long, order_date date, category string, sales_amount int")
+
+
+def test_repeat_buyers_are_found_without_collecting_orders(spark):
+    """Lines are shuffled per customer and year, then counted per year."""
+    assert _plan(reports.repeat_purchase_rate_from(_fact(spark))).count("Exchange hashpartitioning") == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(quality.check_product_cost(spark, sf_small))
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in plan
