@@ -52,6 +52,10 @@ def test_repeat_buyers_are_found_without_collecting_orders(spark):
     assert _plan(reports.repeat_purchase_rate_from(_fact(spark))).count("Exchange hashpartitioning") == 2
 
 
+def test_cohorts_are_built_in_one_pass(spark):
+    assert "Join" not in _plan(reports.cohort_retention_from(_fact(spark)))
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(quality.check_product_cost(spark, sf_small))
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in plan
