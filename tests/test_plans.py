@@ -56,6 +56,11 @@ def test_cohorts_are_built_in_one_pass(spark):
     assert "Join" not in _plan(reports.cohort_retention_from(_fact(spark)))
 
 
+def test_forecast_sums_lines_unsorted(spark):
+    aggregates = [line for line in _plan(segments.monthly_sales_forecast_from(_fact(spark))).splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in aggregates[-1]
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(quality.check_product_cost(spark, sf_small))
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in plan
