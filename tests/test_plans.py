@@ -61,6 +61,13 @@ def test_forecast_sums_lines_unsorted(spark):
     assert "HashAggregate" in aggregates[-1]
 
 
+def test_daily_summaries_take_purchases_as_they_are(spark):
+    """Purchases are neither made distinct nor sorted to find their customers."""
+    sales = _fact(spark).selectExpr("order_date as sls_order_dt", "customer_key as sls_cust_id")
+    plan = _plan(activity.daily_customer_sketches(sales, spark.range(9).withColumnRenamed("id", "cst_id")))
+    assert "ShuffledHashJoin" in plan and not re.search("(?<!Object)HashAggregate", plan)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(quality.check_product_cost(spark, sf_small))
     assert "PushedFilters: [Or(IsNull(prd_cost),LessThan(prd_cost,0))]" in plan
