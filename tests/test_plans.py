@@ -36,7 +36,8 @@ def test_date_comparison_is_short_enough_to_be_compiled(spark, sf_small):
     assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000
 
 
-@pytest.mark.parametrize("query", [gold.fact_sales, approx.sample_sales_by_category, quality.check_star_integrity])
+@pytest.mark.parametrize("query", [gold.fact_sales, approx.sample_sales_by_category, quality.check_star_integrity,
+                                   reports.product_line_mix])
 def test_order_lines_find_their_keys_unsorted(spark, sf_small, query):
     plan = _plan(query(spark, sf_small))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
