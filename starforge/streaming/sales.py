@@ -6,7 +6,8 @@
   Stores given to the table-writing streams should keep only a few of their
   own versions (``TableStore(keep_own_versions=2)``), since every micro-batch
   writes a new version.
-* ``unique_sales_stream``: the same without lines that were sent before.
+* ``unique_sales_stream``: the same without lines that were sent before, which
+  it finds in its own table.
 * ``daily_sales_stream``: running totals per order date, with late lines.  The aggregate
   state holds one row per calendar day (bounded by the calendar, not by the
   data), so lines dated long before their neighbours still count; there is no
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge import AS_OF_DEFAULT
-from starforge.plans.silver import SILVER_SALES_SQL, clean_customers, clean_sales
-from starforge.schemas import BRONZE, struct
+from starforge.operators import spread
+from starforge.plans.silver import SILVER_SALES_SQL, clean_customers, clean_sales, sales_clean_columns, stamp_load_time
+from starforge.schemas import BRONZE, SILVER, columns, struct
 from starforge.sources.landing import classify_lines, rejected_lines, valid_lines
 from starforge.session import work_dir
 from starforge.sources.tables import table_path
@@ -39,6 +41,12 @@ from starforge.sources.warehouse import TableStore
 LANDING_SCHEMA = "file_name string, line_no bigint, line string"
 ARRIVALS_SCHEMA = "ord_num string, received_at timestamp_ntz"
 
+#: Order-line columns that cleaning changes, and the columns that hold them as they were sent.
+AS_SENT = {c: f"_sent_{c}" for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_price")}
+
+#: Order lines in the largest piece of a Parquet file that Spark gives to one task.
+MOST_LINES_READ = 10_000_000
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, ddl: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,17 +85,51 @@ def silver_sales_stream(raw: DataFrame, out_path: str, checkpoint: str,
     return _start(writer, available_now)
 
 
+def append_unique_sales(lines: DataFrame, path: str, as_of: str = AS_OF_DEFAULT) -> None:
+    """Add the cleaned form of those raw ``lines`` that the table at ``path`` lacks, each once.
+
+    Beside the silver columns the table keeps the values ``AS_SENT``, so it
+    can tell every raw line.  An append that stopped half-way is completed by
+    running it again.
+    """
+    names = columns(BRONZE["crm_sales_details"])
+    lines = lines.select(names)
+    # Counting them would read a micro-batch once more.
+    most = lines.rdd.getNumPartitions() * MOST_LINES_READ
+    if _is_dir(lines.sparkSession, path):
+        sent = ", ".join(f"{column} int" for column in AS_SENT.values())
+        table = lines.sparkSession.read.schema(struct(f"{SILVER['crm_sales_details']}, {sent}")).parquet(path)
+        # A repeat has the order date of its line, so lines of other dates are not shuffled.
+        days = F.broadcast(lines.select(F.col("sls_order_dt").alias("__day")).distinct())
+        held = (table.select([F.col(AS_SENT.get(c, c)).alias(c) for c in names])
+                .join(days, F.col("sls_order_dt").eqNullSafe(F.col("__day")), "left_semi"))
+        both = lines.withColumn("__held", F.lit(False)).unionByName(held.withColumn("__held", F.lit(True)))
+        new = (spread(both, most + table.count(), *names).groupBy(names).agg(F.max("__held").alias("__held"))
+               .where(~F.col("__held")))
+    else:
+        new = spread(lines, most, *names).distinct()
+    cleaned = stamp_load_time(new.select(*sales_clean_columns(), *[F.col(c).alias(sent) for c, sent in AS_SENT.items()]), as_of)
+    # Each task publishes its own file, so nothing that a stopped append left behind is published later.
+    (cleaned.select(*columns(SILVER["crm_sales_details"]), *AS_SENT.values()).write.mode("append")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
+
+
+def unique_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The silver order lines in the table that ``unique_sales_stream`` keeps at ``path``."""
+    return spark.read.parquet(path).drop(*AS_SENT.values())
+
+
 def unique_sales_stream(raw: DataFrame, out_path: str, checkpoint: str,
                         as_of: str = AS_OF_DEFAULT, available_now: bool = True) -> StreamingQuery:
     """Append cleaned order lines to a Parquet folder, each distinct raw line once.
 
-    A line may be repeated after any time, so the state keeps all lines seen
-    and no watermark ends them.  Sessions with a large extract should keep
-    state on disk (``spark.sql.streaming.stateStore.providerClass`` set to
-    Spark's RocksDB provider).
+    A line may be repeated after any time.  The table itself tells which lines
+    were seen, so the stream keeps no state, and a micro-batch that runs again
+    after a stop adds only what is missing.  Read the table with ``unique_sales``.
     """
-    writer = (clean_sales(raw.dropDuplicates(), as_of).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_unique_sales(batch, out_path, as_of)
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return _start(writer, available_now)
 
 
@@ -184,7 +226,7 @@ def stream_unique_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF
     out = os.path.join(base, "out")
     _run(unique_sales_stream(table_stream(spark, source_dir, "crm_sales_details"),
                              out, os.path.join(base, "checkpoint"), as_of))
-    return spark.read.parquet(out)
+    return unique_sales(spark, out)
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:

@@ -10,9 +10,10 @@ from starforge.plans import activity
 from starforge.plans.activity import (customers_between, daily_customer_sketches, open_orders_by_day_from, product_bundles_from,
                                       rolling_customers_from, sales_subtotals_from)
 from starforge.plans.customers import _similar_names, customer_versions, duplicate_customers_from, merge_customer_extract
+from starforge.plans.silver import clean_sales
 from starforge.schemas import BRONZE
 from starforge.session import work_dir
-from starforge.streaming.sales import unique_sales_stream
+from starforge.streaming.sales import append_unique_sales, unique_sales, unique_sales_stream
 from starforge.streaming.sessions import EVENTS_SCHEMA, user_sessions, user_sessions_stream
 from starforge.sources.warehouse import TableStore
 
@@ -181,3 +182,26 @@ def test_lines_repeated_after_a_restart_are_dropped(spark):
         stream = spark.readStream.schema(BRONZE["crm_sales_details"]).parquet(f"{base}/in")
         unique_sales_stream(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     assert sorted(r[0] for r in spark.read.parquet(f"{base}/out").collect()) == ["SO1", "SO1 "]
+
+
+def test_an_append_of_unique_lines_that_stopped_is_completed(spark):
+    """The stream keeps no state: its table tells which lines it has, also those of a stopped micro-batch."""
+    schema, path = BRONZE["crm_sales_details"], f"{work_dir(spark, 'unique')}/out"
+    # Made-up lines: the second and third are equal once cleaned, the last one has no values but its key.
+    lines = [("SO1", "P1", 5, 20240101, 20240102, 20240103, 10, 1, 10), ("SO2", "P1", 5, 0, 20240102, 20240103, 10, 1, 10),
+             ("SO2", "P1", 5, 7, 20240102, 20240103, 10, 1, 10), ("SO3", *[None] * 8)]
+    append_unique_sales(spark.createDataFrame(lines[1:2] + lines[3:], schema), path)
+    for _ in range(2):
+        append_unique_sales(spark.createDataFrame(lines + lines, schema), path)
+    want = clean_sales(spark.createDataFrame(lines, schema))
+    assert unique_sales(spark, path).columns == want.columns
+    assert sorted(map(repr, unique_sales(spark, path).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_unique_sales_stream_has_no_state(spark):
+    base = work_dir(spark, "unique")
+    spark.createDataFrame([("SO1", *[None] * 8)] * 2, BRONZE["crm_sales_details"]).write.parquet(f"{base}/in")
+    stream = spark.readStream.schema(BRONZE["crm_sales_details"]).parquet(f"{base}/in")
+    query = unique_sales_stream(stream, f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"] and unique_sales(spark, f"{base}/out").count() == 1
