@@ -57,6 +57,11 @@ def test_cohorts_are_built_in_one_pass(spark):
     assert "Join" not in _plan(reports.cohort_retention_from(_fact(spark)))
 
 
+def test_pairs_are_formed_without_joining_lines(spark):
+    sales = spark.createDataFrame([("1", "A"), ("1", "B")], "sls_ord_num string, sls_prd_key string")
+    assert "Join" not in _plan(reports.basket_pairs_from(sales))
+
+
 def test_forecast_sums_lines_unsorted(spark):
     aggregates = [line for line in _plan(segments.monthly_sales_forecast_from(_fact(spark))).splitlines() if "Aggregate" in line]
     assert "HashAggregate" in aggregates[-1]
