@@ -62,6 +62,14 @@ def test_pairs_are_formed_without_joining_lines(spark):
     assert "Join" not in _plan(reports.basket_pairs_from(sales))
 
 
+def test_running_sales_take_more_tasks_as_lines_grow(spark):
+    """Days are summed and then ordered by as many tasks as the lines need; the result is the same."""
+    fact, lines = _fact(spark), 20_000_000
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", _plan(reports.running_customer_sales_from(fact, lines)))
+    assert tasks == ["20", "20"]
+    assert reports.running_customer_sales_from(fact, lines).collect() == reports.running_customer_sales_from(fact).collect()
+
+
 def test_forecast_sums_lines_unsorted(spark):
     aggregates = [line for line in _plan(segments.monthly_sales_forecast_from(_fact(spark))).splitlines() if "Aggregate" in line]
     assert "HashAggregate" in aggregates[-1]
